@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import baskets, joins
-from tillwise.plans import customers, orders, products, quality, revenue, summaries
+from tillwise.plans import customers, incremental, orders, products, quality, revenue, summaries
+from tillwise.session import shared_dir
+from tillwise.sources import catalog, export, landing, merge, snapshots
 from tillwise.sources.stored import SHOP_TABLES, ShopTables
 
 
@@ -293,3 +295,122 @@ def pair_quantity_correlation_min_support(spark, base_dir):
 
 def pair_association_rules(spark, base_dir):
     return baskets.pair_association_rules(_fact(spark, base_dir))
+
+
+# --- landing, merging and exporting -----------------------------------------
+
+def _landed(spark, base_dir) -> DataFrame:
+    return ShopTables(spark, base_dir).landed_lines
+
+
+def land_orders_csv(spark, base_dir):
+    return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDERS, shared_dir(spark, "landed-orders"))
+
+
+def land_order_items_csv(spark, base_dir):
+    return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDER_ITEMS,
+                             shared_dir(spark, "landed-order-items"))
+
+
+def land_products_csv(spark, base_dir):
+    return landing.land_feed(spark, _landed(spark, base_dir), landing.PRODUCTS,
+                             shared_dir(spark, "landed-products"))
+
+
+def land_categories_csv(spark, base_dir):
+    return landing.land_feed(spark, _landed(spark, base_dir), landing.CATEGORIES,
+                             shared_dir(spark, "landed-categories"))
+
+
+def load_product_catalog_inferred(spark, base_dir):
+    typed, bad = catalog.load_product_catalog(_landed(spark, base_dir))
+    out = shared_dir(spark, "product-catalog")
+    typed.write.mode("overwrite").parquet(f"{out}/typed")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/typed")
+
+
+def source_manifest(spark, base_dir):
+    return landing.source_manifest(_landed(spark, base_dir))
+
+
+def merge_landed_orders_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
+                             initial: DataFrame | None = None) -> DataFrame:
+    """Upsert the valid landed orders into the snapshot table at ``table_dir``
+    (seeded from ``initial`` when it has no snapshot yet) and return the new version."""
+    current = snapshots.read_latest(spark, table_dir) if snapshots.has_snapshot(spark, table_dir) else initial
+    landed = landing.latest_records(landing.ORDERS.parsed(landed_lines), landing.ORDERS, keep_arrival=True)
+    snapshots.write_snapshot(merge.merge_orders(current, landed), table_dir)
+    return snapshots.read_latest(spark, table_dir)
+
+
+def merge_landed_order_items_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
+                                  initial: DataFrame | None = None) -> DataFrame:
+    """Upsert the valid landed order lines into the snapshot table at ``table_dir``."""
+    current = snapshots.read_latest(spark, table_dir) if snapshots.has_snapshot(spark, table_dir) else initial
+    landed = landing.latest_records(landing.ORDER_ITEMS.parsed(landed_lines), landing.ORDER_ITEMS)
+    snapshots.write_snapshot(merge.merge_order_items(current, landed), table_dir)
+    return snapshots.read_latest(spark, table_dir)
+
+
+def merge_landed_orders(spark, base_dir):
+    t = ShopTables(spark, base_dir)
+    return merge_landed_orders_into(spark, shared_dir(spark, "orders-table"), t.landed_lines, t.order_headers)
+
+
+def merge_landed_order_items(spark, base_dir):
+    t = ShopTables(spark, base_dir)
+    return merge_landed_order_items_into(spark, shared_dir(spark, "order-items-table"), t.landed_lines,
+                                         t.order_items)
+
+
+def apply_drop_to_customer_summary(spark: SparkSession, orders_dir: str, items_dir: str, state_dir: str,
+                                   drop_lines: DataFrame, products_df: DataFrame,
+                                   categories_df: DataFrame) -> DataFrame:
+    """Merge one landed drop into the order tables and fold it into the stored
+    customer summary state; returns the current summary."""
+    old_orders = snapshots.read_latest(spark, orders_dir)
+    old_items = snapshots.read_latest(spark, items_dir)
+    landed_orders = landing.latest_records(landing.ORDERS.parsed(drop_lines), landing.ORDERS, keep_arrival=True)
+    landed_items = landing.latest_records(landing.ORDER_ITEMS.parsed(drop_lines), landing.ORDER_ITEMS)
+    snapshots.write_snapshot(merge.merge_orders(old_orders, landed_orders), orders_dir)
+    snapshots.write_snapshot(merge.merge_order_items(old_items, landed_items), items_dir)
+    new_orders = snapshots.read_latest(spark, orders_dir)
+    new_items = snapshots.read_latest(spark, items_dir)
+    touched = landed_orders.select("order_id").unionByName(landed_items.select("order_id"))
+    state = incremental.fold_drop(snapshots.read_latest(spark, state_dir), old_orders, old_items, new_orders,
+                                  new_items, touched, products_df, categories_df)
+    snapshots.write_snapshot(state, state_dir)
+    return incremental.present_summary(snapshots.read_latest(spark, state_dir))
+
+
+def start_customer_summary(spark: SparkSession, root: str, orders_df: DataFrame, items_df: DataFrame,
+                           products_df: DataFrame, categories_df: DataFrame) -> tuple[str, str, str]:
+    """Store the order tables and the summary state computed from scratch under ``root``."""
+    orders_dir, items_dir, state_dir = f"{root}/orders", f"{root}/order_items", f"{root}/customer_state"
+    snapshots.write_snapshot(orders_df, orders_dir)
+    snapshots.write_snapshot(items_df, items_dir)
+    fact = joins.sales_fact(orders_df, items_df, products_df, categories_df)
+    snapshots.write_snapshot(incremental.summary_state(fact), state_dir)
+    return orders_dir, items_dir, state_dir
+
+
+def incremental_customer_summary(spark, base_dir):
+    """Customer summary kept current by folding the landed drop into stored state."""
+    t = ShopTables(spark, base_dir)
+    orders_dir, items_dir, state_dir = start_customer_summary(
+        spark, shared_dir(spark, "customer-summary"), t.order_headers, t.order_items, t.products, t.categories)
+    return apply_drop_to_customer_summary(spark, orders_dir, items_dir, state_dir, t.landed_lines, t.products,
+                                          t.categories)
+
+
+def export_sales_fact_partitioned(spark, base_dir):
+    fact = _fact(spark, base_dir)
+    out = shared_dir(spark, "sales-fact-export")
+    export.write_partitioned(fact, out)
+    return export.read_partitioned(spark, out, fact.schema)
+
+
+def preview_rows(spark, base_dir, n: int = 20):
+    """The first ``n`` rows of the order headers, in no set order, for a visual check."""
+    return ShopTables(spark, base_dir).order_headers.limit(n)
