@@ -14,7 +14,8 @@ from tillwise.operators import baskets, joins
 from tillwise.plans import customers, incremental, orders, products, quality, revenue, summaries
 from tillwise.session import shared_dir
 from tillwise.sources import catalog, export, landing, merge, snapshots
-from tillwise.sources.stored import SHOP_TABLES, ShopTables
+from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
+from tillwise.streaming import landed, status
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -414,3 +415,54 @@ def export_sales_fact_partitioned(spark, base_dir):
 def preview_rows(spark, base_dir, n: int = 20):
     """The first ``n`` rows of the order headers, in no set order, for a visual check."""
     return ShopTables(spark, base_dir).order_headers.limit(n)
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_source(base_dir: str, name: str) -> str:
+    """Stream path for a stored table: its file or folder (a glob, as file streams need one)."""
+    return f"{table_path(base_dir, name)}*"
+
+
+def _run_feed_stream(spark, base_dir, layout, name):
+    root = shared_dir(spark, name)
+    lines = landed.read_landed_stream(spark, _stream_source(base_dir, "landed_lines"))
+    landed.start_feed_ingest(lines, layout, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return landed.ingested_table(spark, layout, f"{root}/sink")
+
+
+def stream_landed_orders_ingest(spark, base_dir):
+    return _run_feed_stream(spark, base_dir, landing.ORDERS, "stream-landed-orders")
+
+
+def stream_landed_items_ingest(spark, base_dir):
+    return _run_feed_stream(spark, base_dir, landing.ORDER_ITEMS, "stream-landed-order-items")
+
+
+def stream_landed_daily_revenue(spark, base_dir):
+    root = shared_dir(spark, "stream-landed-daily-revenue")
+    lines = landed.read_landed_stream(spark, _stream_source(base_dir, "landed_lines"))
+    landed.start_daily_revenue(lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return landed.streamed_daily_revenue(spark, f"{root}/sink")
+
+
+def stream_current_status(spark, base_dir):
+    root = shared_dir(spark, "stream-current-status")
+    log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
+    status.start_current_status(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return status.current_status_table(spark, f"{root}/out")
+
+
+def stream_status_changes_per_hour(spark, base_dir):
+    root = shared_dir(spark, "stream-status-changes")
+    log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
+    status.start_status_changes_per_hour(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return status.status_changes_per_hour_table(spark, f"{root}/out")
+
+
+def stream_hourly_orders_watermarked(spark, base_dir):
+    root = shared_dir(spark, "stream-hourly-orders")
+    orders_stream = status.read_stream(spark, _stream_source(base_dir, "order_headers"),
+                                       status.ORDER_HEADERS_SCHEMA)
+    status.start_hourly_orders_watermarked(orders_stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return status.hourly_orders_table(spark, f"{root}/out")

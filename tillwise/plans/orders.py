@@ -269,3 +269,20 @@ FROM fact WHERE Quantity IS NOT NULL AND ProductPrice IS NOT NULL AND Subtotal I
   AND abs(CAST(Subtotal AS DECIMAL(18,2)) - CAST(Quantity AS DECIMAL(18,2)) * CAST(ProductPrice AS DECIMAL(18,2)))
       > 0.01
 """
+
+
+# The status log on its own, as the streaming job maintains it (orders never seen in the log are absent).
+STREAMED_CURRENT_STATUS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_status_log),
+r AS (SELECT order_id, status, reason, changed_at,
+             ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY order_id) AS changes FROM l)
+SELECT order_id, upper(trim(status)) AS status, reason, changed_at AS status_at, changes FROM r WHERE rn = 1
+"""
+
+STATUS_CHANGES_PER_HOUR_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_status_log)
+SELECT date_trunc('hour', changed_at) AS window_start, upper(trim(status)) AS status,
+       COUNT(*) AS changes, COUNT(DISTINCT order_id) AS orders
+FROM l GROUP BY 1, 2
+"""
