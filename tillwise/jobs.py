@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, joins
-from tillwise.plans import customers, incremental, orders, products, quality, revenue, summaries
+from tillwise.operators import baskets, graph, itemsets, joins
+from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
 from tillwise.session import shared_dir
 from tillwise.sources import catalog, export, landing, merge, snapshots
 from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
@@ -466,3 +466,26 @@ def stream_hourly_orders_watermarked(spark, base_dir):
                                        status.ORDER_HEADERS_SCHEMA)
     status.start_hourly_orders_watermarked(orders_stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return status.hourly_orders_table(spark, f"{root}/out")
+
+
+def frequent_itemsets(spark, base_dir):
+    return itemsets.frequent_itemsets(_fact(spark, base_dir))
+
+
+def product_copurchase_components(spark, base_dir):
+    return graph.product_copurchase_components(_fact(spark, base_dir))
+
+
+# --- models ------------------------------------------------------------------
+
+def customer_segments(spark, base_dir):
+    return models.customer_segments(_fact(spark, base_dir))
+
+
+def cancellation_risk_model(spark, base_dir):
+    t = ShopTables(spark, base_dir)
+    return models.cancellation_risk_model(_fact(spark, base_dir), t.order_headers, t.order_status_log, t.customers)
+
+
+def product_recommendations(spark, base_dir):
+    return models.product_recommendations(_fact(spark, base_dir))
