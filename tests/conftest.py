@@ -35,3 +35,17 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return tables_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = tables_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
+@pytest.fixture(scope="session")
+def shop_dir(spark):
+    from tests.shop_fixture import write_shop
+    return write_shop(spark, tempfile.mkdtemp(prefix="tillwise-shop-"))
