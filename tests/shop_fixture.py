@@ -105,6 +105,8 @@ ROWS = {
         ("products/products_000.csv", 2, "51,,Plain,,", T(2024, 3, 10, 1)),
         ("products/products_000.csv", 3, '52,10,"unclosed,1.0,u.png', T(2024, 3, 10, 1)),
         ("products/products_000.csv", 4, "53,10,Short", T(2024, 3, 10, 1)),
+        ("products/products_000.csv", 5, '54,11,"' + "Long text, " * 2000 + '""ok""",7.25,l.png',
+         T(2024, 3, 10, 1)),
         ("categories/categories.csv", 1, "10,1,Swim", T(2024, 3, 10, 0)),
         ("categories/categories.csv", 2, "15,,Trail & Camp ", T(2024, 3, 10, 0)),
         ("categories/categories.csv", 3, "16,2", T(2024, 3, 10, 0)),

@@ -90,7 +90,11 @@ def test_landing_order_items_rejects_words_and_extra_fields(spark, shop_dir):
 def test_landing_products_reads_quoted_fields(spark, shop_dir):
     got = rows(jobs.land_products_csv(spark, shop_dir), "product_id", "category_id", "description", "price",
                "image_url")
-    assert got == [(50, 10, 'Fins, "long"', 35.5, "f.png"), (51, None, "Plain", None, None)]
+    assert got[:2] == [(50, 10, 'Fins, "long"', 35.5, "f.png"), (51, None, "Plain", None, None)]
+    long_id, long_cat, long_text, long_price, _ = got[2]
+    assert (long_id, long_cat, long_price) == (54, 11, 7.25)
+    assert long_text == "Long text, " * 2000 + '"ok"'
+
 
 
 def test_landing_categories_keeps_names_exactly(spark, shop_dir):
