@@ -59,8 +59,13 @@ def sales_fact(order_headers: DataFrame, order_items: DataFrame,
     """The denormalised sales fact: one row per order line with a known order,
     product and category, plus the order's date and its text year and month."""
     lines = order_lines(order_headers, order_items)
-    catalog = product_catalog(products, categories)
-    joined = lines.join(catalog, "product_id", "inner")
+    # Lines meet products first and then the category lookup, rather than the
+    # product-category join as one side: without column statistics Spark sizes
+    # a join as the product of its inputs, so the small sides stay the
+    # broadcast candidates only when each is joined on its own.
+    prods = products.select("product_id", "category_id", "description", "price", "image_url")
+    cats = categories.select("category_id", "department_id", "category_name")
+    joined = lines.join(prods, "product_id", "inner").join(cats, "category_id", "inner")
     order_date = F.col("order_ts").cast("date")
     return joined.select(
         F.col("order_id").alias("OrderID"),
