@@ -12,7 +12,7 @@ from tillwise import jobs
 from tillwise.operators.joins import sales_fact
 from tillwise.plans import orders as order_plans
 from tillwise.plans.summaries import customer_summary
-from tillwise.sources import landing
+from tillwise.sources import landing, merge, ranged, snapshots
 from tillwise.sources.stored import ShopTables, order_items_once, orders_once
 from tillwise.streaming import landed, status
 
@@ -113,9 +113,30 @@ def test_folding_drops_equals_recomputing(spark, small_dir):
         drop_lines = t.landed_lines.where(arrival_day.isin(drop))
         got = jobs.apply_drop_to_customer_summary(spark, orders_dir, items_dir, state_dir, drop_lines,
                                                   t.products, t.categories)
-        merged_orders = spark.read.parquet(jobs.snapshots.completed_snapshots(spark, orders_dir)[-1])
-        merged_items = spark.read.parquet(jobs.snapshots.completed_snapshots(spark, items_dir)[-1])
+        merged_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+        merged_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
         expected = customer_summary(sales_fact(merged_orders, merged_items, t.products, t.categories))
         same(got, expected)
     assert orders_once(merged_orders).count() == merged_orders.count()
     assert order_items_once(merged_items).count() == merged_items.count()
+
+
+def test_fold_rechecks_a_customer_whose_latest_order_moves_back(spark, shop_dir):
+    import datetime as dtm
+    t = ShopTables(spark, shop_dir)
+    root = tempfile.mkdtemp(prefix="tillwise-incremental-")
+    orders_dir, items_dir, state_dir = jobs.start_customer_summary(
+        spark, root, t.order_headers, t.order_items, t.products, t.categories)
+    # Made-up re-sent order: customer 200's latest order (3, 2024-02-29) now dated a year earlier.
+    drop = spark.createDataFrame(
+        [("orders/2024-04-01/orders_000.csv", 1, "3,2023-02-28 10:00:00.0,200,RETURNED", dtm.datetime(2024, 4, 1))],
+        "file_name string, line_no int, line string, arrived_at timestamp_ntz")
+    for _ in range(2):   # applying the same drop twice changes nothing
+        got = {r.CustomerID: r for r in jobs.apply_drop_to_customer_summary(
+            spark, orders_dir, items_dir, state_dir, drop, t.products, t.categories).collect()}
+        assert got[200].LastOrderDate == dtm.date(2023, 2, 28)
+        assert got[200].TotalOrders == 4
+    merged_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+    merged_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+    same(jobs.incremental.present_summary(snapshots.read_latest(spark, state_dir)),
+         customer_summary(sales_fact(merged_orders, merged_items, t.products, t.categories)))

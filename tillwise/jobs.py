@@ -9,11 +9,12 @@ themselves live in :mod:`tillwise.plans`, :mod:`tillwise.operators` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, graph, itemsets, joins
 from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
-from tillwise.session import shared_dir
-from tillwise.sources import catalog, export, landing, merge, snapshots
+from tillwise.session import cut_lineage, shared_dir
+from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
 from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
 from tillwise.streaming import landed, status
 
@@ -337,21 +338,24 @@ def source_manifest(spark, base_dir):
 
 def merge_landed_orders_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
                              initial: DataFrame | None = None) -> DataFrame:
-    """Upsert the valid landed orders into the snapshot table at ``table_dir``
-    (seeded from ``initial`` when it has no snapshot yet) and return the new version."""
-    current = snapshots.read_latest(spark, table_dir) if snapshots.has_snapshot(spark, table_dir) else initial
+    """Upsert the valid landed orders into the range-partitioned orders table at
+    ``table_dir`` (created from ``initial`` when missing) and return the table."""
+    if initial is not None and not ranged.table_exists(spark, table_dir):
+        ranged.write_ranges(merge.orders_for_table(initial), table_dir, "order_id")
     landed = landing.latest_records(landing.ORDERS.parsed(landed_lines), landing.ORDERS, keep_arrival=True)
-    snapshots.write_snapshot(merge.merge_orders(current, landed), table_dir)
-    return snapshots.read_latest(spark, table_dir)
+    ranged.upsert_ranges(spark, table_dir, merge.landed_orders_for_table(landed), "order_id", merge.ORDER_COLUMNS,
+                         merge.upsert_orders)
+    return ranged.read_ranged(spark, table_dir, merge.ORDER_COLUMNS)
 
 
 def merge_landed_order_items_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
                                   initial: DataFrame | None = None) -> DataFrame:
-    """Upsert the valid landed order lines into the snapshot table at ``table_dir``."""
-    current = snapshots.read_latest(spark, table_dir) if snapshots.has_snapshot(spark, table_dir) else initial
+    """Upsert the valid landed order lines into the range-partitioned lines table at ``table_dir``."""
+    if initial is not None and not ranged.table_exists(spark, table_dir):
+        ranged.write_ranges(merge.order_items_for_table(initial), table_dir, "order_item_id")
     landed = landing.latest_records(landing.ORDER_ITEMS.parsed(landed_lines), landing.ORDER_ITEMS)
-    snapshots.write_snapshot(merge.merge_order_items(current, landed), table_dir)
-    return snapshots.read_latest(spark, table_dir)
+    ranged.upsert_ranges(spark, table_dir, landed, "order_item_id", merge.ORDER_ITEM_COLUMNS, merge.upsert_order_items)
+    return ranged.read_ranged(spark, table_dir, merge.ORDER_ITEM_COLUMNS)
 
 
 def merge_landed_orders(spark, base_dir):
@@ -365,23 +369,48 @@ def merge_landed_order_items(spark, base_dir):
                                          t.order_items)
 
 
+def _drop_id(drop_lines: DataFrame) -> str:
+    """A content id of a landed drop: the same lines always give the same id."""
+    row = drop_lines.agg(F.count(F.lit(1)).alias("n"),
+                         F.sum(F.xxhash64("file_name", "line_no", "line").cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}_{row['h']}" if row["h"] is not None else "empty"
+
+
 def apply_drop_to_customer_summary(spark: SparkSession, orders_dir: str, items_dir: str, state_dir: str,
                                    drop_lines: DataFrame, products_df: DataFrame,
                                    categories_df: DataFrame) -> DataFrame:
     """Merge one landed drop into the order tables and fold it into the stored
-    customer summary state; returns the current summary."""
-    old_orders = snapshots.read_latest(spark, orders_dir)
-    old_items = snapshots.read_latest(spark, items_dir)
+    customer summary state; returns the current summary.
+
+    Safe to stop at any point and to re-run: the rows the drop replaces are
+    saved before the tables change, the new state names the drop it applied,
+    and a drop already applied is recognised and skipped.
+    """
+    drop = _drop_id(drop_lines)
+    pending = f"{state_dir.rstrip('/')}/drops/drop={drop}"
+    state_path = snapshots.read_latest_path(spark, state_dir)
+    state_df = spark.read.parquet(state_path)
+    if snapshots.is_complete(spark, f"{pending}/done") or state_df.select("drop_id").first()["drop_id"] == drop:
+        return incremental.present_summary(state_df)
     landed_orders = landing.latest_records(landing.ORDERS.parsed(drop_lines), landing.ORDERS, keep_arrival=True)
     landed_items = landing.latest_records(landing.ORDER_ITEMS.parsed(drop_lines), landing.ORDER_ITEMS)
-    snapshots.write_snapshot(merge.merge_orders(old_orders, landed_orders), orders_dir)
-    snapshots.write_snapshot(merge.merge_order_items(old_items, landed_items), items_dir)
-    new_orders = snapshots.read_latest(spark, orders_dir)
-    new_items = snapshots.read_latest(spark, items_dir)
-    touched = landed_orders.select("order_id").unionByName(landed_items.select("order_id"))
-    state = incremental.fold_drop(snapshots.read_latest(spark, state_dir), old_orders, old_items, new_orders,
-                                  new_items, touched, products_df, categories_df)
-    snapshots.write_snapshot(state, state_dir)
+    touched = cut_lineage(landed_orders.select("order_id").unionByName(landed_items.select("order_id")).distinct())
+    if not snapshots.is_complete(spark, f"{pending}/before"):
+        old_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+        old_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+        incremental.removed_rows(old_orders, old_items, touched, products_df, categories_df) \
+            .write.mode("overwrite").parquet(f"{pending}/before")
+    before = spark.read.parquet(f"{pending}/before")
+    ranged.upsert_ranges(spark, orders_dir, merge.landed_orders_for_table(landed_orders), "order_id",
+                         merge.ORDER_COLUMNS, merge.upsert_orders)
+    ranged.upsert_ranges(spark, items_dir, landed_items, "order_item_id", merge.ORDER_ITEM_COLUMNS,
+                         merge.upsert_order_items)
+    new_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+    new_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+    state = incremental.fold_drop(state_df.select(*incremental.STATE_COLUMNS), before, new_orders, new_items,
+                                  touched, products_df, categories_df)
+    snapshots.write_snapshot(state.withColumn("drop_id", F.lit(drop)), state_dir)
+    spark.createDataFrame([(drop,)], "drop_id string").write.mode("overwrite").parquet(f"{pending}/done")
     return incremental.present_summary(snapshots.read_latest(spark, state_dir))
 
 
@@ -389,10 +418,11 @@ def start_customer_summary(spark: SparkSession, root: str, orders_df: DataFrame,
                            products_df: DataFrame, categories_df: DataFrame) -> tuple[str, str, str]:
     """Store the order tables and the summary state computed from scratch under ``root``."""
     orders_dir, items_dir, state_dir = f"{root}/orders", f"{root}/order_items", f"{root}/customer_state"
-    snapshots.write_snapshot(orders_df, orders_dir)
-    snapshots.write_snapshot(items_df, items_dir)
-    fact = joins.sales_fact(orders_df, items_df, products_df, categories_df)
-    snapshots.write_snapshot(incremental.summary_state(fact), state_dir)
+    ranged.write_ranges(merge.orders_for_table(orders_df), orders_dir, "order_id")
+    ranged.write_ranges(merge.order_items_for_table(items_df), items_dir, "order_item_id")
+    fact = joins.sales_fact(ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS),
+                            ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS), products_df, categories_df)
+    snapshots.write_snapshot(incremental.summary_state(fact).withColumn("drop_id", F.lit("start")), state_dir)
     return orders_dir, items_dir, state_dir
 
 

@@ -1,19 +1,23 @@
 """Keeping the customer summary current drop by drop, without recomputing all
 history.
 
-The stored state holds additive measures per customer: line count, exact
-revenue, exact sum and count of unit prices, and the last order date.  A drop
-touches a set of orders (those landed, and those whose lines landed).  Their
-fact rows before and after the merge are computed from the order tables,
-restricted to those orders:
-
-* customers whose touched orders had no fact rows before gain rows only, so
-  their state is the old state plus the new rows (sums add, dates take max);
-* customers that had fact rows among the touched orders may lose or change
-  rows, so their summary is recomputed from their own history.
-
-Either way the result equals the summary computed from scratch on the merged
-tables.  Re-running a drop changes nothing.
+The stored state holds additive measures per customer: line count, the exact
+(decimal) revenue and unit-price sums with their counts of non-NULL values,
+and the last order date.  A drop touches a set of orders: those landed, and
+those whose lines landed.  Their fact rows are taken from the order tables
+before and after the drop is merged, restricted to those orders, and the
+state of the affected customers becomes
+
+    state + (rows after) - (rows before)
+
+Sums and counts are exact decimals and integers, so the subtraction is exact.
+The last order date is the larger of the stored date and the dates added.
+Only when a replaced row carried a customer's latest date, and nothing added
+reaches it, is that customer's date looked up again in their own history.
+
+The result equals the summary computed from scratch on the merged tables, and
+re-running a drop changes nothing, because its rows are then both "before" and
+"after".
 """
 
 from __future__ import annotations
@@ -21,64 +25,97 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money_sum_exact
+from tillwise.functions.money import as_money
 from tillwise.operators.joins import sales_fact
 
-STATE_COLUMNS = ("CustomerID", "TotalOrders", "revenue", "price_sum", "price_count", "LastOrderDate")
+STATE_COLUMNS = ("CustomerID", "TotalOrders", "revenue", "revenue_n", "price_sum", "price_n", "LastOrderDate")
+_MEASURES = ("TotalOrders", "revenue", "revenue_n", "price_sum", "price_n")
 
 
-def summary_state(fact: DataFrame) -> DataFrame:
-    """Additive per-customer state of the customer summary."""
+def _contributions(fact: DataFrame, sign: int) -> DataFrame:
+    """Per customer: signed line count, exact sums and their non-NULL counts, and latest date."""
+    s = F.lit(sign)
     return (fact.groupBy("CustomerID")
-            .agg(F.count(F.lit(1)).alias("TotalOrders"), money_sum_exact("Subtotal").alias("revenue"),
-                 money_sum_exact("ProductPrice").alias("price_sum"), F.count("ProductPrice").alias("price_count"),
+            .agg((F.count(F.lit(1)) * s).alias("TotalOrders"),
+                 (F.coalesce(F.sum(as_money("Subtotal")), F.lit(0).cast("decimal(28,2)")) * s)
+                 .cast("decimal(38,2)").alias("revenue"),
+                 (F.count("Subtotal") * s).alias("revenue_n"),
+                 (F.coalesce(F.sum(as_money("ProductPrice")), F.lit(0).cast("decimal(28,2)")) * s)
+                 .cast("decimal(38,2)").alias("price_sum"),
+                 (F.count("ProductPrice") * s).alias("price_n"),
                  F.max("OrderDate").alias("LastOrderDate")))
 
 
+def summary_state(fact: DataFrame) -> DataFrame:
+    """Additive per-customer state of the customer summary."""
+    return _contributions(fact, 1).select(*STATE_COLUMNS)
+
+
 def present_summary(state: DataFrame) -> DataFrame:
     """The customer summary columns from the stored state."""
     return state.select(
-        "CustomerID", "TotalOrders", F.col("revenue").cast("double").alias("TotalRevenue"),
-        F.try_divide(F.col("price_sum").cast("double"), F.col("price_count").cast("double")).alias("AvgOrderValue"),
+        "CustomerID", "TotalOrders",
+        F.when(F.col("revenue_n") > 0, F.col("revenue").cast("double")).alias("TotalRevenue"),
+        F.when(F.col("price_n") > 0, F.col("price_sum").cast("double") / F.col("price_n").cast("double"))
+        .alias("AvgOrderValue"),
         "LastOrderDate")
 
 
-def _touched(fact_orders: DataFrame, fact_items: DataFrame, touched_orders: DataFrame,
-             products: DataFrame, categories: DataFrame) -> DataFrame:
-    orders = fact_orders.join(touched_orders, "order_id", "left_semi")
-    items = fact_items.join(touched_orders, "order_id", "left_semi")
-    return sales_fact(orders, items, products, categories)
+def _touched_fact(orders: DataFrame, items: DataFrame, touched: DataFrame, products: DataFrame,
+                  categories: DataFrame) -> DataFrame:
+    return sales_fact(orders.join(touched, "order_id", "left_semi"), items.join(touched, "order_id", "left_semi"),
+                      products, categories)
 
 
-def fold_drop(state: DataFrame, old_orders: DataFrame, old_items: DataFrame, new_orders: DataFrame,
-              new_items: DataFrame, touched_orders: DataFrame, products: DataFrame,
-              categories: DataFrame) -> DataFrame:
-    """New state after a drop that changed ``touched_orders`` (a frame of ``order_id``)."""
-    touched = touched_orders.select("order_id").distinct()
-    before = _touched(old_orders, old_items, touched, products, categories)
-    after = _touched(new_orders, new_items, touched, products, categories)
-    changed = before.select("CustomerID").distinct()
-    # Customers that may have lost or changed rows: recompute from their own history.
-    recomputed_fact = sales_fact(_orders_of(new_orders, changed), new_items, products, categories)
-    recomputed = summary_state(recomputed_fact)
-    # Customers that only gained rows: add the new rows to the stored state.
-    gained = summary_state(_without_customers(after, changed))
-    untouched = _without_customers(state, changed)
-    added = (untouched.unionByName(gained)
-             .groupBy("CustomerID")
-             .agg(F.sum("TotalOrders").alias("TotalOrders"), F.sum("revenue").alias("revenue"),
-                  F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"),
-                  F.max("LastOrderDate").alias("LastOrderDate")))
-    return added.select(*STATE_COLUMNS).unionByName(recomputed.select(*STATE_COLUMNS))
-
-
-def _orders_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders of the given customers; a listed NULL customer selects the orders without one."""
+def _of_customers(df: DataFrame, customers: DataFrame, col: str = "CustomerID") -> DataFrame:
+    """Rows of ``df`` whose ``col`` is listed in ``customers.CustomerID`` (a listed NULL matches NULL)."""
     ids = customers.select(F.col("CustomerID").alias("listed_customer"))
-    return orders.join(ids, orders["customer_id"].eqNullSafe(ids["listed_customer"]), "left_semi")
+    return df.join(ids, df[col].eqNullSafe(ids["listed_customer"]), "left_semi")
 
 
-def _without_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose customer is not listed (NULL matches a listed NULL)."""
+def _not_of_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     ids = customers.select(F.col("CustomerID").alias("listed_customer"))
     return df.join(ids, df["CustomerID"].eqNullSafe(ids["listed_customer"]), "left_anti")
+
+
+def removed_rows(old_orders: DataFrame, old_items: DataFrame, touched_orders: DataFrame, products: DataFrame,
+                 categories: DataFrame) -> DataFrame:
+    """Negative contributions of the touched orders' fact rows before the drop is merged.
+
+    Save them before the order tables change, so a stopped fold can be resumed.
+    """
+    touched = touched_orders.select("order_id").distinct()
+    return _contributions(_touched_fact(old_orders, old_items, touched, products, categories), -1)
+
+
+def fold_drop(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_items: DataFrame,
+              touched_orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """New state after a drop that changed the orders listed in ``touched_orders`` (``order_id``);
+    ``before`` holds :func:`removed_rows` taken before the drop was merged."""
+    touched = touched_orders.select("order_id").distinct()
+    after = _contributions(_touched_fact(new_orders, new_items, touched, products, categories), 1)
+    affected = before.select("CustomerID").unionByName(after.select("CustomerID")).distinct()
+    stored = _of_customers(state, affected).select(*STATE_COLUMNS)
+    tagged = (stored.withColumn("kind", F.lit("stored"))
+              .unionByName(after.withColumn("kind", F.lit("after")))
+              .unionByName(before.withColumn("kind", F.lit("before"))))
+    folded = (tagged.groupBy("CustomerID")
+              .agg(*[F.sum(m).alias(m) for m in _MEASURES],
+                   F.max(F.when(F.col("kind") == "stored", F.col("LastOrderDate"))).alias("stored_last"),
+                   F.max(F.when(F.col("kind") == "after", F.col("LastOrderDate"))).alias("added_last"),
+                   F.max(F.when(F.col("kind") == "before", F.col("LastOrderDate"))).alias("removed_last"))
+              .where(F.col("TotalOrders") > 0))
+    # A removed row may have carried the latest date; then look the date up again.
+    lost_latest = (F.col("removed_last").isNotNull() & (F.col("removed_last") == F.col("stored_last"))
+                   & (F.col("added_last").isNull() | (F.col("added_last") < F.col("stored_last"))))
+    folded = folded.withColumn("recheck", lost_latest) \
+                   .withColumn("LastOrderDate", F.greatest("stored_last", "added_last"))
+    recheck = folded.where("recheck").select("CustomerID")
+    fresh = (sales_fact(_of_customers(new_orders, recheck, "customer_id"), new_items, products, categories)
+             .groupBy("CustomerID").agg(F.max("OrderDate").alias("rechecked_last")))
+    fixed = (_of_customers(folded, recheck).join(
+        fresh.withColumnRenamed("CustomerID", "rechecked_customer"),
+        F.col("CustomerID").eqNullSafe(F.col("rechecked_customer")), "left")
+        .withColumn("LastOrderDate", F.col("rechecked_last")))
+    updated = _not_of_customers(folded, recheck).select(*STATE_COLUMNS).unionByName(fixed.select(*STATE_COLUMNS))
+    return _not_of_customers(state, affected).select(*STATE_COLUMNS).unionByName(updated)
