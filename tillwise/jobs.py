@@ -8,6 +8,8 @@ themselves live in :mod:`tillwise.plans`, :mod:`tillwise.operators` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,18 @@ def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.read_view(spark, "product")
 
 
-def refresh_sales_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the fact and both summaries and republish the three shared views."""
-    fact = _fact(spark, base_dir)
+def refresh_sales_views(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the fact and both summaries and republish the three shared views.
+
+    The fact is written once to a new folder (under ``store_dir``, by default
+    the shared checkpoint folder) and the views read that copy, so queries on
+    the views do not redo the de-duplication and joins.  Views published by an
+    earlier run keep reading their own copy until they are replaced.
+    """
+    path = f"{store_dir.rstrip('/')}/joined_all-{uuid.uuid4().hex[:12]}" if store_dir else \
+        shared_dir(spark, "joined_all")
+    _fact(spark, base_dir).write.mode("overwrite").parquet(path)
+    fact = spark.read.parquet(path)
     summaries.publish_views({
         "joined_all": fact,
         "customer": summaries.customer_summary(fact),
