@@ -134,3 +134,27 @@ def test_preview_returns_existing_rows(spark, shop_dir):
 @pytest.mark.parametrize("job", [jobs.approx_distinct_customers_by_month, jobs.approx_order_value_quantiles])
 def test_approximate_jobs_run_on_edge_cases(spark, shop_dir, job):
     assert job(spark, shop_dir).count() > 0
+
+
+def test_validation_writes_quarantine_and_clean_rows(spark, shop_dir):
+    from tillwise.session import table_dir
+    got = {(r.order_id, r.reason) for r in jobs.validate_order_headers(spark, shop_dir).collect()}
+    assert got == {(2, "late_load"), (4, "missing_ts"), (5, "missing_customer"), (5, "bad_status"),
+                   (6, "unknown_customer")}
+    out = table_dir(spark, "order_headers_checked")
+    quarantine = {r.order_id: r.reasons for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantine[5] == ["bad_status", "missing_customer"]
+    assert {r.order_id for r in spark.read.parquet(f"{out}/clean").collect()} == {1, 3, 7}
+
+
+def test_export_rerun_keeps_one_copy_per_line(spark, shop_dir):
+    import tempfile
+    from tillwise.sources import export
+    fact = jobs._fact(spark, shop_dir)
+    out = tempfile.mkdtemp(prefix="tillwise-export-")
+    export.write_partitioned(fact, out)
+    export.write_partitioned(fact, out)
+    export.write_partitioned(fact.where("Month = '01'"), out)   # a re-run for one month only
+    back = export.read_partitioned(spark, out, fact.schema)
+    assert back.count() == fact.count() == back.select("OrderItemID").distinct().count()
+    assert back.exceptAll(fact).count() == 0

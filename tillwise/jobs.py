@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, graph, itemsets, joins
 from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
-from tillwise.session import cut_lineage, shared_dir
+from tillwise.session import cut_lineage, shared_dir, table_dir
 from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
-from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
+from tillwise.sources.stored import SHOP_TABLES, ShopTables, order_items_once, orders_once, table_path
 from tillwise.streaming import landed, status
 
 
@@ -237,8 +237,11 @@ def empty_orders(spark, base_dir):
 
 
 def current_order_status(spark, base_dir):
+    """Latest status of every order, written as the current-status table (replacing the previous one)."""
     t = ShopTables(spark, base_dir)
-    return orders.current_order_status(t.order_headers, t.order_status_log)
+    out = table_dir(spark, "current_order_status")
+    orders.current_order_status(t.order_headers, t.order_status_log).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def cancel_return_reasons(spark, base_dir):
@@ -255,19 +258,33 @@ def subtotal_mismatch_lines(spark, base_dir):
 
 # --- data quality ------------------------------------------------------------
 
+def _checked(spark, name: str, rows: DataFrame, violations: DataFrame, key: str) -> DataFrame:
+    out = table_dir(spark, name)
+    quality.write_checked(rows, violations, key, out)
+    return spark.read.parquet(f"{out}/violations")
+
+
 def validate_order_headers(spark, base_dir):
+    """Broken order rules per order; writes violations, quarantined and clean orders."""
     t = ShopTables(spark, base_dir)
-    return quality.validate_order_headers(t.order_headers, t.customers)
+    rows = orders_once(t.order_headers)
+    return _checked(spark, "order_headers_checked", rows, quality.validate_order_headers(rows, t.customers),
+                    "order_id")
 
 
 def validate_order_items(spark, base_dir):
+    """Broken line rules per order line; writes violations, quarantined and clean lines."""
     t = ShopTables(spark, base_dir)
-    return quality.validate_order_items(t.order_items, t.order_headers, t.products)
+    rows = order_items_once(t.order_items, by_order=False)
+    return _checked(spark, "order_items_checked", rows,
+                    quality.validate_order_items(rows, t.order_headers, t.products), "order_item_id")
 
 
 def validate_products(spark, base_dir):
+    """Broken product rules; writes violations, quarantined and clean products."""
     t = ShopTables(spark, base_dir)
-    return quality.validate_products(t.products, t.categories)
+    return _checked(spark, "products_checked", t.products, quality.validate_products(t.products, t.categories),
+                    "product_id")
 
 
 def _stored(spark, base_dir) -> dict[str, DataFrame]:

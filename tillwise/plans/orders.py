@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import hours_between, iso_weekday
-from tillwise.functions.money import money_sum, money_sum_exact, ratio
+from tillwise.functions.money import money_sum_exact, ratio
 from tillwise.functions.normalize import LOST_SALE_STATUSES, reason_text, status_code
 from tillwise.operators.joins import SALES_FACT_CTE
 from tillwise.sources.stored import orders_once, status_log_once

@@ -25,6 +25,16 @@ def _violations(df: DataFrame, key: str, rules: list[tuple[str, Column]]) -> Dat
     return (df.select(key, F.explode(F.array_compact(reasons)).alias("reason")))
 
 
+def write_checked(rows: DataFrame, violations: DataFrame, key: str, out_dir: str) -> None:
+    """Write ``violations`` (key, reason), the failing rows with their reasons
+    (``quarantine``) and the passing rows (``clean``) under ``out_dir``, replacing
+    an earlier run."""
+    reasons = violations.groupBy(key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    violations.write.mode("overwrite").parquet(f"{out_dir}/violations")
+    rows.join(reasons, key, "inner").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    rows.join(violations.select(key), key, "left_anti").write.mode("overwrite").parquet(f"{out_dir}/clean")
+
+
 def validate_order_headers(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Broken order rules per order: missing time or customer, unknown customer,
     unknown status, or a load more than 24 hours after the order."""

@@ -61,6 +61,11 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The stable folder of a table a job keeps current (each run replaces it)."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
