@@ -143,7 +143,7 @@ def test_validation_writes_quarantine_and_clean_rows(spark, shop_dir):
                    (6, "unknown_customer")}
     out = table_dir(spark, "order_headers_checked")
     quarantine = {r.order_id: r.reasons for r in spark.read.parquet(f"{out}/quarantine").collect()}
-    assert quarantine[5] == ["bad_status", "missing_customer"]
+    assert quarantine[5] == ["missing_customer", "bad_status"]   # in rule order
     assert {r.order_id for r in spark.read.parquet(f"{out}/clean").collect()} == {1, 3, 7}
 
 

@@ -17,7 +17,7 @@ from tillwise.operators import baskets, graph, itemsets, joins
 from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
 from tillwise.session import cut_lineage, shared_dir, table_dir
 from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
-from tillwise.sources.stored import SHOP_TABLES, ShopTables, order_items_once, orders_once, table_path
+from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
 from tillwise.streaming import landed, status
 
 
@@ -258,33 +258,30 @@ def subtotal_mismatch_lines(spark, base_dir):
 
 # --- data quality ------------------------------------------------------------
 
-def _checked(spark, name: str, rows: DataFrame, violations: DataFrame, key: str) -> DataFrame:
+def _write_checked(spark, name: str, checked: DataFrame, key: str) -> DataFrame:
     out = table_dir(spark, name)
-    quality.write_checked(rows, violations, key, out)
+    quality.write_checked(checked, key, out)
     return spark.read.parquet(f"{out}/violations")
 
 
 def validate_order_headers(spark, base_dir):
     """Broken order rules per order; writes violations, quarantined and clean orders."""
     t = ShopTables(spark, base_dir)
-    rows = orders_once(t.order_headers)
-    return _checked(spark, "order_headers_checked", rows, quality.validate_order_headers(rows, t.customers),
-                    "order_id")
+    return _write_checked(spark, "order_headers_checked", quality.check_order_headers(t.order_headers, t.customers),
+                          "order_id")
 
 
 def validate_order_items(spark, base_dir):
     """Broken line rules per order line; writes violations, quarantined and clean lines."""
     t = ShopTables(spark, base_dir)
-    rows = order_items_once(t.order_items, by_order=False)
-    return _checked(spark, "order_items_checked", rows,
-                    quality.validate_order_items(rows, t.order_headers, t.products), "order_item_id")
+    return _write_checked(spark, "order_items_checked",
+                          quality.check_order_items(t.order_items, t.order_headers, t.products), "order_item_id")
 
 
 def validate_products(spark, base_dir):
     """Broken product rules; writes violations, quarantined and clean products."""
     t = ShopTables(spark, base_dir)
-    return _checked(spark, "products_checked", t.products, quality.validate_products(t.products, t.categories),
-                    "product_id")
+    return _write_checked(spark, "products_checked", quality.check_products(t.products, t.categories), "product_id")
 
 
 def _stored(spark, base_dir) -> dict[str, DataFrame]:

@@ -3,8 +3,10 @@ quarantine), column profiles, duplicate counts and the order lines the sales
 fact drops.
 
 Reference lookups (is this customer / order / product known?) de-duplicate the
-reference keys first and route NULL keys around the join, so neither a hot key
-nor a mass of NULLs lands in one task.
+reference keys first and spread NULL keys over the join's partitions, so
+neither a hot key nor a mass of NULLs lands in one task.  Each check builds the
+rows once with an array of the rules they break; violations, quarantine and
+clean rows are all derived from that.
 """
 
 from __future__ import annotations
@@ -16,28 +18,39 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.normalize import ORDER_STATUSES, status_code
 from tillwise.operators.keys import flag_membership, left_join_nullable
+from tillwise.session import cut_lineage
 from tillwise.sources.stored import order_items_once, orders_once
 
 
-def _violations(df: DataFrame, key: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (key, reason) for every rule whose condition is true."""
-    reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
-    return (df.select(key, F.explode(F.array_compact(reasons)).alias("reason")))
+def _checked(df: DataFrame, columns: list[str], rules: list[tuple[str, Column]]) -> DataFrame:
+    """The rows' own columns plus ``reasons``: the names of the rules each row breaks, in rule order."""
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    return df.select(*columns, reasons.alias("reasons"))
 
 
-def write_checked(rows: DataFrame, violations: DataFrame, key: str, out_dir: str) -> None:
-    """Write ``violations`` (key, reason), the failing rows with their reasons
-    (``quarantine``) and the passing rows (``clean``) under ``out_dir``, replacing
-    an earlier run."""
-    reasons = violations.groupBy(key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-    violations.write.mode("overwrite").parquet(f"{out_dir}/violations")
-    rows.join(reasons, key, "inner").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows.join(violations.select(key), key, "left_anti").write.mode("overwrite").parquet(f"{out_dir}/clean")
+def violations_of(checked: DataFrame, key: str) -> DataFrame:
+    """One row per (key, reason) broken."""
+    return checked.select(key, F.explode("reasons").alias("reason"))
+
+
+def write_checked(checked: DataFrame, key: str, out_dir: str) -> None:
+    """Write the (key, reason) ``violations``, the failing rows with their
+    reasons (``quarantine``) and the passing rows (``clean``) under ``out_dir``,
+    replacing an earlier run.  ``checked`` is materialised once for all three."""
+    checked = cut_lineage(checked)
+    violations_of(checked, key).write.mode("overwrite").parquet(f"{out_dir}/violations")
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
 
 
 def validate_order_headers(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Broken order rules per order: missing time or customer, unknown customer,
     unknown status, or a load more than 24 hours after the order."""
+    return violations_of(check_order_headers(order_headers, customers), "order_id")
+
+
+def check_order_headers(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order once, with the order rules it breaks."""
     orders = orders_once(order_headers)
     flagged = flag_membership(orders, "customer_id", customers, "customer_id", "known_customer")
     late = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("loaded_at")) > F.lit(86_400_000_000)
@@ -48,7 +61,7 @@ def validate_order_headers(order_headers: DataFrame, customers: DataFrame) -> Da
         ("bad_status", F.coalesce(~status_code("order_status").isin(*ORDER_STATUSES), F.lit(True))),
         ("late_load", F.col("order_ts").isNotNull() & F.coalesce(late, F.lit(False))),
     ]
-    return _violations(flagged, "order_id", rules)
+    return _checked(flagged, orders.columns, rules)
 
 
 VALIDATE_ORDER_HEADERS_SQL = """
@@ -71,7 +84,13 @@ SELECT * FROM r
 def validate_order_items(order_items: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
     """Broken line rules per order line: unknown order or product, missing or
     non-positive quantity, missing subtotal or price, subtotal above quantity x price."""
+    return violations_of(check_order_items(order_items, order_headers, products), "order_item_id")
+
+
+def check_order_items(order_items: DataFrame, order_headers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order line once, with the line rules it breaks."""
     items = order_items_once(order_items, by_order=False)
+    columns = items.columns
     items = flag_membership(items, "order_id", order_headers, "order_id", "known_order")
     items = flag_membership(items, "product_id", products, "product_id", "known_product")
     q, p, s = (F.col(c).cast("decimal(18,2)") for c in ("quantity", "product_price", "subtotal"))
@@ -84,7 +103,7 @@ def validate_order_items(order_items: DataFrame, order_headers: DataFrame, produ
         ("missing_price", F.col("product_price").isNull()),
         ("subtotal_above_price", F.coalesce(s - q * p > F.lit(1).cast("decimal(18,2)") / 100, F.lit(False))),
     ]
-    return _violations(items, "order_item_id", rules)
+    return _checked(items, columns, rules)
 
 
 VALIDATE_ORDER_ITEMS_SQL = """
@@ -108,6 +127,11 @@ SELECT * FROM r
 def validate_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Broken product rules: missing or unknown category, missing or non-positive
     price, missing description or image."""
+    return violations_of(check_products(products, categories), "product_id")
+
+
+def check_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each product with the product rules it breaks."""
     flagged = flag_membership(products, "category_id", categories, "category_id", "known_category")
     rules = [
         ("missing_category", F.col("category_id").isNull()),
@@ -117,7 +141,7 @@ def validate_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         ("missing_description", F.coalesce(F.trim(F.col("description")) == "", F.lit(True))),
         ("missing_image", F.coalesce(F.col("image_url") == "", F.lit(True))),
     ]
-    return _violations(flagged, "product_id", rules)
+    return _checked(flagged, products.columns, rules)
 
 
 VALIDATE_PRODUCTS_SQL = """

@@ -342,7 +342,7 @@ def revenue_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct customers per customer state.
 
     Lines without a customer, of unknown customers or of customers without a
-    state share the NULL group.  Keyless lines bypass the customer join.
+    state share the NULL group.  Keyless lines are spread over the join's partitions.
     """
     states = customers.select(F.col("customer_id").alias("CustomerID"), "state")
     placed = left_join_nullable(fact.select("CustomerID", "OrderID", "Subtotal"), states, "CustomerID")
