@@ -160,3 +160,33 @@ def test_risk_model_learns_a_planted_signal(spark):
     assert first.test_auc > 0.85
     assert scored.count() == 1200
     assert scored.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+
+
+def monthly_fact(spark, revenue_by_month):
+    """Made-up fact rows: one line per month with the given revenue."""
+    rows = []
+    for i, (year, month, rev) in enumerate(revenue_by_month):
+        d = dt.date(year, month, 15)
+        rows.append((i, d, 1, "COMPLETE", 1, 1.0, rev, rev, dt.datetime.combine(d, dt.time(12))))
+    return made_up_fact(spark, rows)
+
+
+def test_forecast_continues_a_straight_line(spark):
+    from tillwise.plans import revenue
+    months = [(2023 + (m // 12), m % 12 + 1, 1000.0 + 50.0 * m) for m in range(24)]
+    out = revenue.monthly_revenue_forecast(monthly_fact(spark, months), horizon=3).collect()
+    future = sorted((r.Year, r.Month, r.forecast) for r in out if r.kind == "forecast")
+    assert [(y, m) for y, m, _ in future] == [(2025, 1), (2025, 2), (2025, 3)]
+    for step, (_, _, value) in enumerate(future):
+        assert value == pytest.approx(1000.0 + 50.0 * (24 + step), rel=1e-9)
+
+
+def test_forecast_repeats_a_flat_seasonal_pattern(spark):
+    from tillwise.plans import revenue
+    pattern = [0.8, 0.9, 1.0, 1.0, 1.0, 1.1, 1.0, 0.9, 1.0, 1.0, 1.1, 1.2]
+    months = [(2022 + (m // 12), m % 12 + 1, 1000.0 * pattern[m % 12]) for m in range(36)]
+    out = revenue.monthly_revenue_forecast(monthly_fact(spark, months), horizon=12).collect()
+    future = {(r.Year, r.Month): r.forecast for r in out if r.kind == "forecast"}
+    assert len(future) == 12
+    for (year, month), value in future.items():
+        assert year == 2025 and value == pytest.approx(1000.0 * pattern[month - 1], rel=0.02)

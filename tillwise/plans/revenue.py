@@ -18,6 +18,7 @@ from tillwise.functions.money import money_sum, money_sum_exact, ratio
 from tillwise.operators.joins import SALES_FACT_CTE
 from tillwise.operators.keys import left_join_nullable
 from tillwise.plans.sqlparts import money_sum_sql
+from tillwise.session import cut_lineage
 
 
 def revenue_by_month(fact: DataFrame) -> DataFrame:
@@ -130,12 +131,16 @@ SELECT 'total', NULL, NULL, NULL, {money_sum_sql('Subtotal')} FROM base
 
 
 def _monthly(fact: DataFrame) -> DataFrame:
-    """Revenue per dated calendar month with its month index."""
-    return (fact.where(F.col("OrderDate").isNotNull())
-            .groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"))
-            .agg(money_sum_exact("Subtotal").alias("rev_exact"))
-            .withColumn("Revenue", F.col("rev_exact").cast("double"))
-            .withColumn("idx", F.col("Year") * 12 + F.col("Month") - 1))
+    """Revenue per dated calendar month with its month index.
+
+    Materialised once: the reports below read this small table several times
+    (self-joins, windows), and each read would otherwise recompute the fact.
+    """
+    return cut_lineage(fact.where(F.col("OrderDate").isNotNull())
+                       .groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"))
+                       .agg(money_sum_exact("Subtotal").alias("rev_exact"))
+                       .withColumn("Revenue", F.col("rev_exact").cast("double"))
+                       .withColumn("idx", F.col("Year") * 12 + F.col("Month") - 1))
 
 
 def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
@@ -203,7 +208,7 @@ FROM d
 
 
 def _gap_filled_exact(fact: DataFrame) -> DataFrame:
-    daily = _daily_exact(fact)
+    daily = cut_lineage(_daily_exact(fact))   # read twice below: for the date range and the join
     bounds = daily.agg(F.min("OrderDate").alias("lo"), F.max("OrderDate").alias("hi"))
     calendar = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("OrderDate"))
@@ -297,28 +302,44 @@ FROM u
 
 
 def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecast the next ``horizon`` months: linear trend times a monthly seasonal index.
+    """Forecast the next ``horizon`` months by classical seasonal decomposition.
+
+    1. The trend-cycle is the centred 2x12 moving average of monthly revenue
+       (defined where the six months on each side exist).
+    2. A calendar month's seasonal index is the mean ratio of revenue to that
+       average, scaled so the twelve indices average 1 (1.0 when unknown).
+    3. A least-squares line is fitted to the seasonally adjusted revenue.
+    4. The forecast is the line extended, times the month's index.
 
-    The trend is the least-squares line through monthly revenue; a calendar
-    month's seasonal index is the mean ratio of actual revenue to the trend in
-    that month over the history (1.0 for months never seen).  History rows are
-    returned too (``kind = 'history'``) so a chart can show both.  The windows
-    run over the monthly table, one row per calendar month.
+    History rows are returned too (``kind = 'history'``) with their fitted
+    values.  Every window runs over the monthly table, one row per month.
     """
     every = Window.partitionBy()
-    hist = _with_x(_monthly(fact).select("Year", "Month", "idx", "rev_exact", "Revenue"))
+    by_month = Window.orderBy("idx")
+    hist = _with_x(_monthly(fact).select("Year", "Month", "idx", "Revenue"))
+    around = by_month.rangeBetween(-6, 6)
+    at = {k: by_month.rangeBetween(k, k) for k in (-6, 6)}
+    hist = (hist.withColumn("n13", F.count(F.lit(1)).over(around))
+            .withColumn("cma", F.when(F.col("n13") == 13,
+                                      (F.sum("Revenue").over(around) - 0.5 * F.first("Revenue").over(at[-6])
+                                       - 0.5 * F.first("Revenue").over(at[6])) / 12.0)))
+    raw = (hist.where(F.col("cma") > 0).groupBy("Month")
+           .agg(F.avg(F.col("Revenue") / F.col("cma")).alias("raw_index")))
+    calendar = (hist.select(F.explode(F.sequence(F.lit(1), F.lit(12))).alias("Month")).distinct()
+                .join(raw, "Month", "left"))
+    season = calendar.select(
+        "Month", F.coalesce(F.col("raw_index") / F.avg("raw_index").over(every), F.lit(1.0)).alias("seasonal_index"))
+    hist = hist.join(season, "Month").withColumn("adjusted", F.col("Revenue") / F.col("seasonal_index"))
     sums = {
         "n": F.count(F.lit(1)).over(every), "sx": F.sum("x").over(every),
-        "sxx": F.sum(F.col("x") * F.col("x")).over(every), "sy": F.sum("rev_exact").over(every),
-        "sxy": F.sum(F.col("rev_exact") * F.col("x")).over(every),
-        "syy": F.sum(F.col("rev_exact") * F.col("rev_exact")).over(every),
+        "sxx": F.sum(F.col("x") * F.col("x")).over(every), "sy": F.sum("adjusted").over(every),
+        "sxy": F.sum(F.col("adjusted") * F.col("x")).over(every),
+        "syy": F.sum(F.col("adjusted") * F.col("adjusted")).over(every),
     }
     slope, intercept, _ = _ols_terms(**sums)
     hist = (hist.withColumn("slope", F.coalesce(slope, F.lit(0.0))).withColumn("intercept", intercept)
             .withColumn("last_idx", F.max("idx").over(every))
             .withColumn("trend", F.col("intercept") + F.col("slope") * F.col("x")))
-    season = (hist.groupBy("Month")
-              .agg(F.avg(F.when(F.col("trend") > 0, F.col("Revenue") / F.col("trend"))).alias("seasonal_index")))
     ahead = (hist.where(F.col("idx") == F.col("last_idx"))
              .select("x", "intercept", "slope", "last_idx",
                      F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
@@ -327,13 +348,10 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
              .withColumn("Year", F.floor(F.col("idx") / 12).cast("int"))
              .withColumn("Month", (F.col("idx") % 12 + 1).cast("int")))
     out_cols = ["kind", "Year", "Month", "Revenue", "trend", "seasonal_index", "forecast"]
-    future = (ahead.join(season, "Month", "left")
-              .withColumn("seasonal_index", F.coalesce("seasonal_index", F.lit(1.0)))
+    future = (ahead.join(season, "Month")
               .withColumn("kind", F.lit("forecast")).withColumn("Revenue", F.lit(None).cast("double"))
               .withColumn("forecast", F.col("trend") * F.col("seasonal_index")).select(*out_cols))
-    past = (hist.join(season, "Month", "left")
-            .withColumn("seasonal_index", F.coalesce("seasonal_index", F.lit(1.0)))
-            .withColumn("kind", F.lit("history"))
+    past = (hist.withColumn("kind", F.lit("history"))
             .withColumn("forecast", F.col("trend") * F.col("seasonal_index")).select(*out_cols))
     return past.unionByName(future)
 
