@@ -50,7 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def product_copurchase_components(fact: DataFrame) -> DataFrame:
     """Each sold product with its co-purchase cluster (smallest product id) and the cluster's size."""
-    bi = baskets(fact)
+    bi = cut_lineage(baskets(fact))   # read for the nodes and for the edges
     nodes = bi.select(F.col("item").alias("node")).distinct()
     comp = connected_components(nodes, star_edges(bi))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -61,6 +61,6 @@ def frequent_itemsets_of(basket_items: DataFrame, threshold: int, max_size: int
 
 def frequent_itemsets(fact: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Product sets bought together in at least ``max(2, ceil(min_share * N))`` of the N orders."""
-    bi = baskets(fact)
+    bi = cut_lineage(baskets(fact))   # counted, then mined
     n = bi.select("basket").distinct().count()
     return frequent_itemsets_of(bi, support_threshold(n, min_share))
