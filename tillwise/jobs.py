@@ -68,11 +68,13 @@ def refresh_sales_views(spark: SparkSession, base_dir: str, store_dir: str | Non
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order line with its order header; lines of unknown orders are left out."""
     t = ShopTables(spark, base_dir)
     return joins.order_lines(t.order_headers, t.order_items)
 
 
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose category is known, with the category's department and name."""
     t = ShopTables(spark, base_dir)
     return joins.product_catalog(t.products, t.categories)
 
@@ -80,158 +82,195 @@ def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- revenue ----------------------------------------------------------------
 
 def revenue_by_month(spark, base_dir):
+    """Revenue per year and month with text keys ('2024', '07')."""
     return revenue.revenue_by_month(_fact(spark, base_dir))
 
 
 def daily_revenue(spark, base_dir):
+    """Revenue per order date that has sales."""
     return revenue.daily_revenue(_fact(spark, base_dir))
 
 
 def monthly_revenue_trend(spark, base_dir):
+    """Revenue per year and month with integer keys, listed month first then year."""
     return revenue.monthly_revenue_trend(_fact(spark, base_dir))
 
 
 def revenue_by_category(spark, base_dir):
+    """Revenue, units, lines and distinct orders per category."""
     return revenue.revenue_by_category(_fact(spark, base_dir))
 
 
 def revenue_by_department(spark, base_dir):
+    """Revenue, distinct orders and categories per department."""
     return revenue.revenue_by_department(_fact(spark, base_dir), ShopTables(spark, base_dir).departments)
 
 
 def revenue_rollup_month_category(spark, base_dir):
+    """Revenue per year, month and category with month, year and grand subtotals."""
     return revenue.revenue_rollup_month_category(_fact(spark, base_dir))
 
 
 def monthly_revenue_growth(spark, base_dir):
+    """Each month's revenue against the calendar month before."""
     return revenue.monthly_revenue_growth(_fact(spark, base_dir))
 
 
 def revenue_year_over_year(spark, base_dir):
+    """Each month's revenue against the same month a year earlier."""
     return revenue.revenue_year_over_year(_fact(spark, base_dir))
 
 
 def cumulative_daily_revenue(spark, base_dir):
+    """Daily revenue with the running total since the first sale."""
     return revenue.cumulative_daily_revenue(_fact(spark, base_dir))
 
 
 def daily_revenue_gap_filled(spark, base_dir):
+    """Revenue and lines for every calendar day from the first to the last sale."""
     return revenue.daily_revenue_gap_filled(_fact(spark, base_dir))
 
 
 def revenue_moving_average_7d(spark, base_dir):
+    """Seven-day moving average of gap-filled daily revenue."""
     return revenue.revenue_moving_average_7d(_fact(spark, base_dir))
 
 
 def revenue_trend_line(spark, base_dir):
+    """Least-squares line through monthly revenue: slope, intercept and r2."""
     return revenue.revenue_trend_line(_fact(spark, base_dir))
 
 
 def monthly_revenue_forecast(spark, base_dir):
+    """Seasonal forecast of the next twelve months, with the fitted history."""
     return revenue.monthly_revenue_forecast(_fact(spark, base_dir))
 
 
 def revenue_by_state(spark, base_dir):
+    """Revenue, distinct orders and customers per customer state."""
     return revenue.revenue_by_state(_fact(spark, base_dir), ShopTables(spark, base_dir).customers)
 
 
 # --- customers ---------------------------------------------------------------
 
 def loyal_customers(spark, base_dir):
+    """Customers by number of order lines, most first, with their revenue."""
     return customers.loyal_customers(_fact(spark, base_dir))
 
 
 def customer_order_value(spark, base_dir):
+    """Per customer: distinct orders, lines, revenue, revenue per order, first and last date."""
     return customers.customer_order_value(_fact(spark, base_dir))
 
 
 def top_customers_by_revenue(spark, base_dir):
+    """The customers whose revenue ranks in the top ten, ties kept."""
     return customers.top_customers_by_revenue(_fact(spark, base_dir))
 
 
 def customer_rfm(spark, base_dir):
+    """Recency, frequency and monetary value per customer with 1-5 scores."""
     return customers.customer_rfm(_fact(spark, base_dir))
 
 
 def cohort_retention(spark, base_dir):
+    """Share of each first-purchase month's customers buying in each later month."""
     return customers.cohort_retention(_fact(spark, base_dir))
 
 
 def new_vs_returning_customers(spark, base_dir):
+    """Per month, buying customers split into first-time and returning."""
     return customers.new_vs_returning_customers(_fact(spark, base_dir))
 
 
 def customer_purchase_gaps(spark, base_dir):
+    """Mean and longest days between consecutive orders of repeat buyers."""
     return customers.customer_purchase_gaps(_fact(spark, base_dir))
 
 
 # --- products ----------------------------------------------------------------
 
 def least_sold_products(spark, base_dir):
+    """Sold products by revenue, lowest first."""
     return products.least_sold_products(summaries.product_summary(_fact(spark, base_dir)))
 
 
 def top_products_per_category(spark, base_dir):
+    """The three highest-revenue products of each category, ties kept."""
     return products.top_products_per_category(summaries.product_summary(_fact(spark, base_dir)))
 
 
 def cancel_rate_by_product(spark, base_dir):
+    """Share of each product's lines in cancelled or returned orders, and revenue lost."""
     return products.cancel_rate_by_product(_fact(spark, base_dir))
 
 
 def unsold_products(spark, base_dir):
+    """Products on no order line, with their category."""
     t = ShopTables(spark, base_dir)
     return products.unsold_products(t.products, t.order_items, t.categories)
 
 
 def category_coverage(spark, base_dir):
+    """Per category: department, products and sold products."""
     t = ShopTables(spark, base_dir)
     return products.category_coverage(t.categories, t.departments, t.products, t.order_items)
 
 
 def approx_top_products(spark, base_dir):
+    """Products holding at least one percent of all order lines."""
     return products.approx_top_products(_fact(spark, base_dir))
 
 
 # --- orders ------------------------------------------------------------------
 
 def peak_hours(spark, base_dir):
+    """Order lines per hour of day, busiest first."""
     return orders.peak_hours(_fact(spark, base_dir))
 
 
 def canceled_or_returned(spark, base_dir):
+    """Every line of cancelled or returned orders, with description, list price and status."""
     return orders.canceled_or_returned(_fact(spark, base_dir))
 
 
 def basket_size_distribution(spark, base_dir):
+    """Orders per (lines, distinct products) basket shape."""
     return orders.basket_size_distribution(_fact(spark, base_dir))
 
 
 def order_value_distribution(spark, base_dir):
+    """Orders and revenue per order-value band."""
     return orders.order_value_distribution(_fact(spark, base_dir))
 
 
 def hourly_weekday_heatmap(spark, base_dir):
+    """Lines, orders and revenue per ISO weekday and hour."""
     return orders.hourly_weekday_heatmap(_fact(spark, base_dir))
 
 
 def status_mix_by_month(spark, base_dir):
+    """Orders and share of the month per normalised status."""
     return orders.status_mix_by_month(ShopTables(spark, base_dir).order_headers)
 
 
 def approx_distinct_customers_by_month(spark, base_dir):
+    """Estimated distinct buying customers per month (HyperLogLog)."""
     return orders.approx_distinct_customers_by_month(_fact(spark, base_dir))
 
 
 def approx_order_value_quantiles(spark, base_dir):
+    """Approximate median, 90th and 99th percentile of order value per month."""
     return orders.approx_order_value_quantiles(_fact(spark, base_dir))
 
 
 def late_loaded_orders(spark, base_dir):
+    """Orders loaded more than a day after they were placed, with the delay."""
     return orders.late_loaded_orders(ShopTables(spark, base_dir).order_headers)
 
 
 def empty_orders(spark, base_dir):
+    """Orders that no order line references."""
     t = ShopTables(spark, base_dir)
     return orders.empty_orders(t.order_headers, t.order_items)
 
@@ -245,14 +284,17 @@ def current_order_status(spark, base_dir):
 
 
 def cancel_return_reasons(spark, base_dir):
+    """Changes and orders per cancelled/returned status and normalised reason."""
     return orders.cancel_return_reasons(ShopTables(spark, base_dir).order_status_log)
 
 
 def price_deviation_lines(spark, base_dir):
+    """Lines sold at a unit price off the list price, with the relative deviation."""
     return orders.price_deviation_lines(_fact(spark, base_dir))
 
 
 def subtotal_mismatch_lines(spark, base_dir):
+    """Lines whose subtotal differs from quantity x unit price by more than a cent."""
     return orders.subtotal_mismatch_lines(_fact(spark, base_dir))
 
 
@@ -290,14 +332,17 @@ def _stored(spark, base_dir) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark, base_dir):
+    """Rows, NULLs and distinct values of every column of the stored tables."""
     return quality.data_quality_report(_stored(spark, base_dir))
 
 
 def duplicate_rows_report(spark, base_dir):
+    """Rows, distinct rows, distinct keys and extra copies per stored table."""
     return quality.duplicate_rows_report(_stored(spark, base_dir))
 
 
 def orphan_order_items(spark, base_dir):
+    """Order lines the sales fact drops, with the cause."""
     t = ShopTables(spark, base_dir)
     return quality.orphan_order_items(t.order_headers, t.order_items, t.products, t.categories)
 
@@ -305,22 +350,27 @@ def orphan_order_items(spark, base_dir):
 # --- baskets -----------------------------------------------------------------
 
 def product_pair_counts(spark, base_dir):
+    """Distinct orders containing both products, for every co-purchased pair."""
     return baskets.product_pair_counts(_fact(spark, base_dir))
 
 
 def top_product_pairs(spark, base_dir):
+    """Pairs whose co-purchase count ranks in the top ten, ties kept."""
     return baskets.top_product_pairs(_fact(spark, base_dir))
 
 
 def pair_quantity_correlation(spark, base_dir):
+    """Pairs whose quantities on lines of shared orders correlate above 0.5."""
     return baskets.pair_quantity_correlation(_fact(spark, base_dir))
 
 
 def pair_quantity_correlation_min_support(spark, base_dir):
+    """As pair_quantity_correlation, for pairs with at least ten points."""
     return baskets.pair_quantity_correlation_min_support(_fact(spark, base_dir))
 
 
 def pair_association_rules(spark, base_dir):
+    """Rules 'bought A, also bought B' with support, confidence and lift."""
     return baskets.pair_association_rules(_fact(spark, base_dir))
 
 
@@ -331,25 +381,30 @@ def _landed(spark, base_dir) -> DataFrame:
 
 
 def land_orders_csv(spark, base_dir):
+    """Landed order lines parsed and quarantined; writes and returns the typed orders."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDERS, shared_dir(spark, "landed-orders"))
 
 
 def land_order_items_csv(spark, base_dir):
+    """Landed order-line lines parsed and quarantined; writes and returns typed lines."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDER_ITEMS,
                              shared_dir(spark, "landed-order-items"))
 
 
 def land_products_csv(spark, base_dir):
+    """Landed product lines (quoted fields) parsed and quarantined; writes and returns products."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.PRODUCTS,
                              shared_dir(spark, "landed-products"))
 
 
 def land_categories_csv(spark, base_dir):
+    """Landed category lines parsed and quarantined; writes and returns categories."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.CATEGORIES,
                              shared_dir(spark, "landed-categories"))
 
 
 def load_product_catalog_inferred(spark, base_dir):
+    """The second catalogue with header names and inferred types."""
     typed, bad = catalog.load_product_catalog(_landed(spark, base_dir))
     out = shared_dir(spark, "product-catalog")
     typed.write.mode("overwrite").parquet(f"{out}/typed")
@@ -358,6 +413,7 @@ def load_product_catalog_inferred(spark, base_dir):
 
 
 def source_manifest(spark, base_dir):
+    """Every landed file with its feed, line count and arrival times."""
     return landing.source_manifest(_landed(spark, base_dir))
 
 
@@ -384,11 +440,13 @@ def merge_landed_order_items_into(spark: SparkSession, table_dir: str, landed_li
 
 
 def merge_landed_orders(spark, base_dir):
+    """Valid landed orders upserted into a range-partitioned orders table."""
     t = ShopTables(spark, base_dir)
     return merge_landed_orders_into(spark, shared_dir(spark, "orders-table"), t.landed_lines, t.order_headers)
 
 
 def merge_landed_order_items(spark, base_dir):
+    """Valid landed order lines upserted into a range-partitioned lines table."""
     t = ShopTables(spark, base_dir)
     return merge_landed_order_items_into(spark, shared_dir(spark, "order-items-table"), t.landed_lines,
                                          t.order_items)
@@ -461,6 +519,7 @@ def incremental_customer_summary(spark, base_dir):
 
 
 def export_sales_fact_partitioned(spark, base_dir):
+    """The fact written as Parquet partitioned by year and month, read back."""
     fact = _fact(spark, base_dir)
     out = shared_dir(spark, "sales-fact-export")
     export.write_partitioned(fact, out)
@@ -487,14 +546,17 @@ def _run_feed_stream(spark, base_dir, layout, name):
 
 
 def stream_landed_orders_ingest(spark, base_dir):
+    """Landed orders ingested as a stream; returns the resulting orders table."""
     return _run_feed_stream(spark, base_dir, landing.ORDERS, "stream-landed-orders")
 
 
 def stream_landed_items_ingest(spark, base_dir):
+    """Landed order lines ingested as a stream; returns the resulting lines table."""
     return _run_feed_stream(spark, base_dir, landing.ORDER_ITEMS, "stream-landed-order-items")
 
 
 def stream_landed_daily_revenue(spark, base_dir):
+    """Revenue per order date kept current as order and line files stream in."""
     root = shared_dir(spark, "stream-landed-daily-revenue")
     lines = landed.read_landed_stream(spark, _stream_source(base_dir, "landed_lines"))
     landed.start_daily_revenue(lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
@@ -502,6 +564,7 @@ def stream_landed_daily_revenue(spark, base_dir):
 
 
 def stream_current_status(spark, base_dir):
+    """Each order's latest status maintained from the streamed status log."""
     root = shared_dir(spark, "stream-current-status")
     log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
     status.start_current_status(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -509,6 +572,7 @@ def stream_current_status(spark, base_dir):
 
 
 def stream_status_changes_per_hour(spark, base_dir):
+    """Status changes and orders per hour and status from the streamed log."""
     root = shared_dir(spark, "stream-status-changes")
     log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
     status.start_status_changes_per_hour(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -516,6 +580,7 @@ def stream_status_changes_per_hour(spark, base_dir):
 
 
 def stream_hourly_orders_watermarked(spark, base_dir):
+    """Hourly order counts closed by a two-hour watermark."""
     root = shared_dir(spark, "stream-hourly-orders")
     orders_stream = status.read_stream(spark, _stream_source(base_dir, "order_headers"),
                                        status.ORDER_HEADERS_SCHEMA)
@@ -524,23 +589,42 @@ def stream_hourly_orders_watermarked(spark, base_dir):
 
 
 def frequent_itemsets(spark, base_dir):
+    """Product sets in at least 0.1% of orders (and two), of any size."""
     return itemsets.frequent_itemsets(_fact(spark, base_dir))
 
 
 def product_copurchase_components(spark, base_dir):
+    """Each sold product's co-purchase cluster and its size."""
     return graph.product_copurchase_components(_fact(spark, base_dir))
 
 
 # --- models ------------------------------------------------------------------
 
 def customer_segments(spark, base_dir):
+    """Customers clustered by recency, frequency and spend."""
     return models.customer_segments(_fact(spark, base_dir))
 
 
 def cancellation_risk_model(spark, base_dir):
+    """Lost-sale risk of every order from a logistic regression, with held-out AUC."""
     t = ShopTables(spark, base_dir)
     return models.cancellation_risk_model(_fact(spark, base_dir), t.order_headers, t.order_status_log, t.customers)
 
 
 def product_recommendations(spark, base_dir):
+    """The five best products each customer has not bought (implicit ALS)."""
     return models.product_recommendations(_fact(spark, base_dir))
+
+
+def runnable() -> dict:
+    """Every job of this module callable as ``job(spark, tables_dir)``, by name."""
+    import inspect
+    out = {}
+    for name, fn in sorted(globals().items()):
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != __name__:
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if [p.name for p in params[:2]] == ["spark", "base_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]):
+            out[name] = fn
+    return out

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints cut lineage in iterative jobs; remove their files once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
