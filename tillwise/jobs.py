@@ -217,6 +217,16 @@ def category_coverage(spark, base_dir):
     return products.category_coverage(t.categories, t.departments, t.products, t.order_items)
 
 
+def repeat_purchase_rate_by_category(spark, base_dir):
+    """Share of each category's buyers who buy from it again within 90 days."""
+    return products.repeat_purchase_rate_by_category(_fact(spark, base_dir))
+
+
+def category_pair_affinity(spark, base_dir):
+    """Rules 'bought from category A, also from category B' with support, confidence and lift."""
+    return baskets.pair_association_rules(_fact(spark, base_dir), item_col="CategoryID")
+
+
 def approx_top_products(spark, base_dir):
     """Products holding at least one percent of all order lines."""
     return products.approx_top_products(_fact(spark, base_dir))
