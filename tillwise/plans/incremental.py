@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_money
 from tillwise.operators.joins import sales_fact
+from tillwise.operators.keys import rows_with_keys
 
 STATE_COLUMNS = ("CustomerID", "TotalOrders", "revenue", "revenue_n", "price_sum", "price_n", "LastOrderDate")
 _MEASURES = ("TotalOrders", "revenue", "revenue_n", "price_sum", "price_n")
@@ -63,7 +64,7 @@ def present_summary(state: DataFrame) -> DataFrame:
 
 def _touched_fact(orders: DataFrame, items: DataFrame, touched: DataFrame, products: DataFrame,
                   categories: DataFrame) -> DataFrame:
-    return sales_fact(orders.join(touched, "order_id", "left_semi"), items.join(touched, "order_id", "left_semi"),
+    return sales_fact(rows_with_keys(orders, touched, "order_id"), rows_with_keys(items, touched, "order_id"),
                       products, categories)
 
 

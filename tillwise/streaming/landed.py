@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.money import as_money, money_sum
+from tillwise.operators.keys import rows_with_keys
 from tillwise.session import cut_lineage
 from tillwise.sources import landing, ranged
 from tillwise.sources.snapshots import has_snapshot, is_complete, read_latest, write_snapshot
@@ -145,14 +146,14 @@ def _apply_daily_batch(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
     ranged.upsert_ranges(spark, orders_dir, src_orders, "order_id", order_cols, _arrival_merge("order_id", order_cols))
     ranged.upsert_ranges(spark, items_dir, src_items, "order_item_id", item_cols,
                          _arrival_merge("order_item_id", item_cols))
-    orders = ranged.read_ranged(spark, orders_dir, order_cols).join(touched, "order_id", "left_semi")
-    items = ranged.read_ranged(spark, items_dir, item_cols).join(touched, "order_id", "left_semi")
+    orders = rows_with_keys(ranged.read_ranged(spark, orders_dir, order_cols), touched, "order_id")
+    items = rows_with_keys(ranged.read_ranged(spark, items_dir, item_cols), touched, "order_id")
     after = cut_lineage(_order_totals(orders, items))
     daily_schema = "order_date date, rev decimal(38,2), rev_n bigint, lines bigint, orders bigint, batch_id bigint"
     daily = read_latest(spark, daily_dir) if has_snapshot(spark, daily_dir) else spark.createDataFrame([], daily_schema)
     # A replayed batch whose result was already written only finishes the totals table.
     if daily.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-        before = (ranged.read_ranged(spark, totals_dir, ORDER_TOTAL_COLUMNS).join(touched, "order_id", "left_semi")
+        before = (rows_with_keys(ranged.read_ranged(spark, totals_dir, ORDER_TOTAL_COLUMNS), touched, "order_id")
                   if ranged.table_exists(spark, totals_dir) else after.limit(0))
         signed = (after.withColumn("n", F.lit(1))
                   .unionByName(before.select("order_id", "order_date", (-F.col("rev")).alias("rev"),
