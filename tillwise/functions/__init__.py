@@ -1,0 +1,2 @@
+"""Column functions: exact money sums, status and reason normalisation, and
+calendar parts."""

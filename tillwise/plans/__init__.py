@@ -1,0 +1,2 @@
+"""The reports, each a function of DataFrames, with their reference SQL
+alongside."""
