@@ -12,7 +12,7 @@ from tillwise import jobs
 from tillwise.operators.joins import sales_fact
 from tillwise.plans import orders as order_plans
 from tillwise.plans.summaries import customer_summary
-from tillwise.sources import landing, merge, ranged, snapshots
+from tillwise.sources import landing, merge, ranged
 from tillwise.sources.stored import ShopTables, order_items_once, orders_once
 from tillwise.streaming import landed, status
 
@@ -138,5 +138,54 @@ def test_fold_rechecks_a_customer_whose_latest_order_moves_back(spark, shop_dir)
         assert got[200].TotalOrders == 4
     merged_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
     merged_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
-    same(jobs.incremental.present_summary(snapshots.read_latest(spark, state_dir)),
+    same(jobs.incremental.present_summary(ranged.read_ranged(spark, state_dir, jobs.incremental.STATE_COLUMNS)),
          customer_summary(sales_fact(merged_orders, merged_items, t.products, t.categories)))
+
+
+def test_fold_resumes_after_a_stop_at_any_step(spark, shop_dir, monkeypatch):
+    import datetime as dtm
+    import pytest as _pytest
+    from tillwise.plans import incremental
+    t = ShopTables(spark, shop_dir)
+    # Made-up drop: a new order with two lines and a re-sent order with a new status.
+    drop = spark.createDataFrame([
+        ("orders/2024-04-02/orders_000.csv", 1, "20,2024-04-02 09:00:00.0,300,COMPLETE", dtm.datetime(2024, 4, 2)),
+        ("orders/2024-04-02/orders_000.csv", 2, "2,2024-01-05 17:00:00.0,100,COMPLETE", dtm.datetime(2024, 4, 2)),
+        ("order_items/2024-04-02/order_items_000.csv", 1, "40,20,1,1.0,20.00,20.00", dtm.datetime(2024, 4, 2)),
+        ("order_items/2024-04-02/order_items_000.csv", 2, "41,20,3,1.0,300.00,300.00", dtm.datetime(2024, 4, 2)),
+    ], "file_name string, line_no int, line string, arrived_at timestamp_ntz")
+
+    class Stop(Exception):
+        pass
+
+    def expected(orders_dir, items_dir):
+        merged_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+        merged_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+        return customer_summary(sales_fact(merged_orders, merged_items, t.products, t.categories))
+
+    # Stop after the order tables changed but before the new state was staged.
+    root = tempfile.mkdtemp(prefix="tillwise-incremental-")
+    dirs = jobs.start_customer_summary(spark, root, t.order_headers, t.order_items, t.products, t.categories)
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "fold_affected", lambda *a, **k: (_ for _ in ()).throw(Stop()))
+        with _pytest.raises(Stop):
+            jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
+    same(jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories), expected(*dirs[:2]))
+
+    # Stop while the staged state ranges are being applied.
+    root = tempfile.mkdtemp(prefix="tillwise-incremental-")
+    dirs = jobs.start_customer_summary(spark, root, t.order_headers, t.order_items, t.products, t.categories)
+    original = ranged.write_ranges
+
+    def failing(df, path, key, width=ranged.DEFAULT_WIDTH):
+        if key == "CustomerID":
+            raise Stop()
+        return original(df, path, key, width)
+
+    with monkeypatch.context() as m:
+        m.setattr(ranged, "write_ranges", failing)
+        with _pytest.raises(Stop):
+            jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
+    got = jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
+    same(got, expected(*dirs[:2]))
+    assert {r.CustomerID: r.TotalOrders for r in got.collect()}[300] == 2

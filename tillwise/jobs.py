@@ -475,36 +475,50 @@ def apply_drop_to_customer_summary(spark: SparkSession, orders_dir: str, items_d
     """Merge one landed drop into the order tables and fold it into the stored
     customer summary state; returns the current summary.
 
-    Safe to stop at any point and to re-run: the rows the drop replaces are
-    saved before the tables change, the new state names the drop it applied,
-    and a drop already applied is recognised and skipped.
+    Every table is range-partitioned, and only the ranges the drop touches are
+    rewritten.  The drop is identified by its content and applied in steps
+    that can each be repeated:
+
+    1. the rows the drop replaces are saved before the tables change;
+    2. orders and lines are upserted;
+    3. the new content of the touched state ranges is staged in full;
+    4. the staged ranges replace the stored ones, and the drop is marked done.
+
+    A stopped run resumes at its step on the next call; a drop already done is
+    skipped.
     """
     drop = _drop_id(drop_lines)
-    pending = f"{state_dir.rstrip('/')}/drops/drop={drop}"
-    state_path = snapshots.read_latest_path(spark, state_dir)
-    state_df = spark.read.parquet(state_path)
-    if snapshots.is_complete(spark, f"{pending}/done") or state_df.select("drop_id").first()["drop_id"] == drop:
-        return incremental.present_summary(state_df)
-    landed_orders = landing.latest_records(landing.ORDERS.parsed(drop_lines), landing.ORDERS, keep_arrival=True)
-    landed_items = landing.latest_records(landing.ORDER_ITEMS.parsed(drop_lines), landing.ORDER_ITEMS)
-    touched = cut_lineage(landed_orders.select("order_id").unionByName(landed_items.select("order_id")).distinct())
-    if not snapshots.is_complete(spark, f"{pending}/before"):
-        old_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
-        old_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
-        incremental.removed_rows(old_orders, old_items, touched, products_df, categories_df) \
-            .write.mode("overwrite").parquet(f"{pending}/before")
-    before = spark.read.parquet(f"{pending}/before")
-    ranged.upsert_ranges(spark, orders_dir, merge.landed_orders_for_table(landed_orders), "order_id",
-                         merge.ORDER_COLUMNS, merge.upsert_orders)
-    ranged.upsert_ranges(spark, items_dir, landed_items, "order_item_id", merge.ORDER_ITEM_COLUMNS,
-                         merge.upsert_order_items)
-    new_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
-    new_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
-    state = incremental.fold_drop(state_df.select(*incremental.STATE_COLUMNS), before, new_orders, new_items,
-                                  touched, products_df, categories_df)
-    snapshots.write_snapshot(state.withColumn("drop_id", F.lit(drop)), state_dir)
-    spark.createDataFrame([(drop,)], "drop_id string").write.mode("overwrite").parquet(f"{pending}/done")
-    return incremental.present_summary(snapshots.read_latest(spark, state_dir))
+    pending = f"{state_dir.rstrip('/')}_drops/drop={drop}"
+    staged = f"{pending}/state_ranges"
+    if not snapshots.is_complete(spark, f"{pending}/done"):
+        if not snapshots.is_complete(spark, staged):
+            landed_orders = landing.latest_records(landing.ORDERS.parsed(drop_lines), landing.ORDERS,
+                                                   keep_arrival=True)
+            landed_items = landing.latest_records(landing.ORDER_ITEMS.parsed(drop_lines), landing.ORDER_ITEMS)
+            touched = cut_lineage(landed_orders.select("order_id").unionByName(landed_items.select("order_id"))
+                                  .distinct())
+            if not snapshots.is_complete(spark, f"{pending}/before"):
+                old_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+                old_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+                incremental.removed_rows(old_orders, old_items, touched, products_df, categories_df) \
+                    .write.mode("overwrite").parquet(f"{pending}/before")
+            before = spark.read.parquet(f"{pending}/before")
+            ranged.upsert_ranges(spark, orders_dir, merge.landed_orders_for_table(landed_orders), "order_id",
+                                 merge.ORDER_COLUMNS, merge.upsert_orders)
+            ranged.upsert_ranges(spark, items_dir, landed_items, "order_item_id", merge.ORDER_ITEM_COLUMNS,
+                                 merge.upsert_order_items)
+            new_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
+            new_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)
+            state = ranged.read_ranged(spark, state_dir, incremental.STATE_COLUMNS)
+            updated = cut_lineage(incremental.fold_affected(state, before, new_orders, new_items, touched,
+                                                            products_df, categories_df))
+            ranges = ranged.touched_ranges(updated, "CustomerID", ranged.DEFAULT_WIDTH)
+            with_null = updated.where(F.col("CustomerID").isNull()).limit(1).count() > 0
+            current = ranged.rows_in_ranges(spark, state_dir, incremental.STATE_COLUMNS, ranges, with_null)
+            incremental.state_ranges_after(current, updated).write.mode("overwrite").parquet(staged)
+        ranged.write_ranges(spark.read.parquet(staged), state_dir, "CustomerID")
+        spark.createDataFrame([(drop,)], "drop_id string").write.mode("overwrite").parquet(f"{pending}/done")
+    return incremental.present_summary(ranged.read_ranged(spark, state_dir, incremental.STATE_COLUMNS))
 
 
 def start_customer_summary(spark: SparkSession, root: str, orders_df: DataFrame, items_df: DataFrame,
@@ -515,7 +529,7 @@ def start_customer_summary(spark: SparkSession, root: str, orders_df: DataFrame,
     ranged.write_ranges(merge.order_items_for_table(items_df), items_dir, "order_item_id")
     fact = joins.sales_fact(ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS),
                             ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS), products_df, categories_df)
-    snapshots.write_snapshot(incremental.summary_state(fact).withColumn("drop_id", F.lit("start")), state_dir)
+    ranged.write_ranges(incremental.summary_state(fact), state_dir, "CustomerID")
     return orders_dir, items_dir, state_dir
 
 

@@ -53,8 +53,8 @@ def summary_state(fact: DataFrame) -> DataFrame:
 
 
 def present_summary(state: DataFrame) -> DataFrame:
-    """The customer summary columns from the stored state."""
-    return state.select(
+    """The customer summary columns from the stored state (customers left with no lines are dropped)."""
+    return state.where(F.col("TotalOrders") > 0).select(
         "CustomerID", "TotalOrders",
         F.when(F.col("revenue_n") > 0, F.col("revenue").cast("double")).alias("TotalRevenue"),
         F.when(F.col("price_n") > 0, F.col("price_sum").cast("double") / F.col("price_n").cast("double"))
@@ -89,10 +89,15 @@ def removed_rows(old_orders: DataFrame, old_items: DataFrame, touched_orders: Da
     return _contributions(_touched_fact(old_orders, old_items, touched, products, categories), -1)
 
 
-def fold_drop(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_items: DataFrame,
-              touched_orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """New state after a drop that changed the orders listed in ``touched_orders`` (``order_id``);
-    ``before`` holds :func:`removed_rows` taken before the drop was merged."""
+def fold_affected(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_items: DataFrame,
+                  touched_orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """New state rows of the customers a drop affects.
+
+    ``touched_orders`` lists the changed orders (``order_id``) and ``before``
+    holds :func:`removed_rows` taken before the drop was merged.  A customer
+    left with no lines keeps a row with zero counts, so that replacing the
+    stored rows of their range also removes their old values.
+    """
     touched = touched_orders.select("order_id").distinct()
     after = _contributions(_touched_fact(new_orders, new_items, touched, products, categories), 1)
     affected = before.select("CustomerID").unionByName(after.select("CustomerID")).distinct()
@@ -104,13 +109,12 @@ def fold_drop(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_it
               .agg(*[F.sum(m).alias(m) for m in _MEASURES],
                    F.max(F.when(F.col("kind") == "stored", F.col("LastOrderDate"))).alias("stored_last"),
                    F.max(F.when(F.col("kind") == "after", F.col("LastOrderDate"))).alias("added_last"),
-                   F.max(F.when(F.col("kind") == "before", F.col("LastOrderDate"))).alias("removed_last"))
-              .where(F.col("TotalOrders") > 0))
+                   F.max(F.when(F.col("kind") == "before", F.col("LastOrderDate"))).alias("removed_last")))
     # A removed row may have carried the latest date; then look the date up again.
     lost_latest = (F.col("removed_last").isNotNull() & (F.col("removed_last") == F.col("stored_last"))
                    & (F.col("added_last").isNull() | (F.col("added_last") < F.col("stored_last"))))
-    folded = folded.withColumn("recheck", lost_latest) \
-                   .withColumn("LastOrderDate", F.greatest("stored_last", "added_last"))
+    folded = (folded.withColumn("recheck", lost_latest & (F.col("TotalOrders") > 0))
+              .withColumn("LastOrderDate", F.when(F.col("TotalOrders") > 0, F.greatest("stored_last", "added_last"))))
     recheck = folded.where("recheck").select("CustomerID")
     fresh = (sales_fact(_of_customers(new_orders, recheck, "customer_id"), new_items, products, categories)
              .groupBy("CustomerID").agg(F.max("OrderDate").alias("rechecked_last")))
@@ -118,5 +122,10 @@ def fold_drop(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_it
         fresh.withColumnRenamed("CustomerID", "rechecked_customer"),
         F.col("CustomerID").eqNullSafe(F.col("rechecked_customer")), "left")
         .withColumn("LastOrderDate", F.col("rechecked_last")))
-    updated = _not_of_customers(folded, recheck).select(*STATE_COLUMNS).unionByName(fixed.select(*STATE_COLUMNS))
-    return _not_of_customers(state, affected).select(*STATE_COLUMNS).unionByName(updated)
+    return _not_of_customers(folded, recheck).select(*STATE_COLUMNS).unionByName(fixed.select(*STATE_COLUMNS))
+
+
+def state_ranges_after(state_in_ranges: DataFrame, updated: DataFrame) -> DataFrame:
+    """The full new content of the state ranges that hold updated customers."""
+    return _not_of_customers(state_in_ranges.select(*STATE_COLUMNS), updated.select("CustomerID")) \
+        .unionByName(updated.select(*STATE_COLUMNS))
