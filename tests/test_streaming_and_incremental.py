@@ -189,3 +189,13 @@ def test_fold_resumes_after_a_stop_at_any_step(spark, shop_dir, monkeypatch):
     got = jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
     same(got, expected(*dirs[:2]))
     assert {r.CustomerID: r.TotalOrders for r in got.collect()}[300] == 2
+
+
+def test_bounded_dedupe_matches_exact_when_nothing_is_later_than_the_horizon(spark, small_dir):
+    log = ShopTables(spark, small_dir).order_status_log
+    root = tempfile.mkdtemp(prefix="tillwise-stream-")
+    split_into_files(log.unionByName(log.limit(50)), os.path.join(root, "src"), "changed_at", 4)
+    stream = status.read_stream(spark, f"{root}/src/*", status.STATUS_LOG_SCHEMA, max_files_per_trigger=1)
+    status.start_current_status(stream, f"{root}/cur", f"{root}/ckpt", dedupe_horizon="36500 days").awaitTermination()
+    expected = order_plans.latest_status_changes(log)
+    same(status.current_status_table(spark, f"{root}/cur").select(*expected.columns), expected)

@@ -78,11 +78,26 @@ def hour_start(ts: str) -> F.Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def deduplicated_changes(log_stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Each change once.
+
+    Without a horizon every change id ever seen stays in the state store, which
+    is exact whatever the lateness.  With ``dedupe_horizon`` (e.g. ``"7 days"``)
+    ids are forgotten once the event time passes the watermark, which bounds
+    the state; changes arriving later than the horizon are then dropped.
+    """
+    if dedupe_horizon is None:
+        return log_stream.dropDuplicates(["change_id"])
+    return (log_stream.withColumn("event_time", F.col("changed_at").cast("timestamp"))
+            .withWatermark("event_time", dedupe_horizon)
+            .dropDuplicatesWithinWatermark(["change_id"]).drop("event_time"))
+
+
 def start_current_status(log_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
     """Maintain each order's latest status from the streamed status log."""
     latest = F.max(F.struct("changed_at", "change_id", "status", "reason"))
-    per_order = (log_stream.dropDuplicates(["change_id"]).groupBy("order_id")
+    per_order = (deduplicated_changes(log_stream, dedupe_horizon).groupBy("order_id")
                  .agg(latest.alias("last"), F.count(F.lit(1)).alias("changes"))
                  .select("order_id", status_code("last.status").alias("status"),
                          F.col("last.reason").alias("reason"), F.col("last.changed_at").alias("status_at"),
@@ -97,9 +112,10 @@ def current_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_status_changes_per_hour(log_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                                  available_now: bool = True, processing_time: str | None = None,
+                                  dedupe_horizon: str | None = None) -> StreamingQuery:
     """Count distinct status changes per (hour, status, order) as the log streams in."""
-    counts = (log_stream.dropDuplicates(["change_id"])
+    counts = (deduplicated_changes(log_stream, dedupe_horizon)
               .groupBy(hour_start("changed_at").alias("window_start"), status_code("status").alias("status"),
                        "order_id")
               .agg(F.count(F.lit(1)).alias("changes")))
