@@ -2,15 +2,15 @@
 
 Landed lines are read as a stream (any file source whose rows are
 ``file_name, line_no, line, arrived_at``).  Each micro-batch is parsed with the
-same rules as the batch landing jobs; valid records go to a record log and bad
-lines to a quarantine log, both written per batch id so a replayed batch never
-doubles rows.  Progress lives in the checkpoint folder, so a stopped query
-restarts where it left off.
+same rules as the batch landing jobs; valid records are upserted into a
+range-partitioned table of the feed (only the touched ranges are rewritten)
+and bad lines go to a quarantine log written per batch id.  Progress lives in
+the checkpoint folder, so a stopped query restarts where it left off.
 
-The typed table is the record log resolved by key, the last-arriving line
-winning; that rule depends on the lines' own arrival stamps, not on the order
-or grouping in which batches were processed, so the final table equals the
-batch landing job over all lines.
+When one key has several records, the line that arrived last wins.  That rule
+depends on the lines' own arrival stamps, not on the order or grouping in
+which batches are processed, and applying a batch twice changes nothing, so
+the final table equals the batch landing job over all lines.
 
 The revenue-per-day stream keeps its own range-partitioned tables of resolved
 orders, lines and per-order totals, so each batch touches only the orders it
@@ -57,9 +57,12 @@ def _parsed_schema(spark: SparkSession, layout: landing.FeedLayout) -> T.StructT
 
 
 def _write_feed_batch(batch: DataFrame, layout: landing.FeedLayout, sink_dir: str, batch_id: int) -> None:
+    """Upsert the batch's valid records into the feed's range table (the last
+    arrival wins, so a replayed batch changes nothing) and log its bad lines."""
     parsed = layout.parsed(batch)
-    write_batch(parsed.where(F.col("reason").isNull()).select(*layout.columns, *ARRIVAL),
-                f"{sink_dir}/records", batch_id)
+    cols = tuple(layout.columns) + tuple(ARRIVAL)
+    ranged.upsert_ranges(batch.sparkSession, f"{sink_dir}/table", parsed.where(F.col("reason").isNull()),
+                         layout.key, cols, _arrival_merge(layout.key, cols))
     write_batch(landing.quarantined(parsed), f"{sink_dir}/quarantine", batch_id)
 
 
@@ -81,8 +84,9 @@ def start_feed_ingest(lines: DataFrame, layout: landing.FeedLayout, sink_dir: st
 
 def ingested_table(spark: SparkSession, layout: landing.FeedLayout, sink_dir: str) -> DataFrame:
     """The typed table: one row per key, the last-arriving valid record."""
-    log = read_log(spark, f"{sink_dir}/records", _record_schema(layout, _parsed_schema(spark, layout)))
-    return latest_per_key(log, [layout.key], ARRIVAL, list(layout.columns)).select(*layout.columns)
+    if not ranged.table_exists(spark, f"{sink_dir}/table"):
+        return spark.createDataFrame([], _record_schema(layout, _parsed_schema(spark, layout))).select(*layout.columns)
+    return ranged.read_ranged(spark, f"{sink_dir}/table", layout.columns)
 
 
 def ingested_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
