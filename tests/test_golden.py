@@ -158,3 +158,13 @@ def test_export_rerun_keeps_one_copy_per_line(spark, shop_dir):
     back = export.read_partitioned(spark, out, fact.schema)
     assert back.count() == fact.count() == back.select("OrderItemID").distinct().count()
     assert back.exceptAll(fact).count() == 0
+
+
+def test_republished_views_show_the_latest_tables(spark, shop_dir, small_dir):
+    jobs.refresh_sales_views(spark, shop_dir)
+    assert spark.newSession().table("global_temp.joined_all").count() == 12
+    counts = {r.view_name: r.row_count for r in jobs.refresh_sales_views(spark, small_dir).collect()}
+    other = spark.newSession()
+    assert other.table("global_temp.joined_all").count() == counts["joined_all"] != 12
+    assert other.table("global_temp.customer").count() == counts["customer"]
+    assert other.sql("SELECT COUNT(*) AS n FROM global_temp.product").first().n == counts["product"]
