@@ -186,3 +186,12 @@ def test_count_strictly_before_with_a_hot_value(spark, descending):
         expect = sum(1 for x in present if (x > v if descending else x < v))
         assert (before, total, top) == (expect, len(present), max(present))
     assert set(got) == set(present)
+
+
+def test_rows_with_keys_keeps_exact_matches_only(spark):
+    from tillwise.operators.keys import rows_with_keys
+    rows = spark.createDataFrame([(i, i * 10) for i in range(1, 21)] + [(None, 0)], "k bigint, v bigint")
+    keys = spark.createDataFrame([(3,), (7,), (15,), (99,)], "k bigint")
+    assert sorted(r.k for r in rows_with_keys(rows, keys, "k").collect()) == [3, 7, 15]
+    none = spark.createDataFrame([], "k bigint")
+    assert rows_with_keys(rows, none, "k").count() == 0
