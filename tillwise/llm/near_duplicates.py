@@ -99,7 +99,7 @@ def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, copy_key, bands`` for every row; equal sets have equal keys."""
+    """``doc_id, text_key, n_shingles, copy_key, bands`` for every row; equal sets have equal copy keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +112,13 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     keys = mix(keys * GOLDEN + rows[:, :, k])
                 ends = np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))],
-                    ["doc_id", "n_shingles", "copy_key", "bands"])
+                    ["doc_id", "text_key", "n_shingles", "copy_key", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, copy_key binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, copy_key binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def link_groups(members: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, text_key`` for every row of ``docs``.
 
     Documents link if their shingle sets have ``100 * common >= percent * all``;
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself
@@ -223,6 +223,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         found = classes(links.unionByName(link_groups(left.join(sets, "doc_id"), percent)))
     kin = items.select("copy_key", "item").join(found.withColumnRenamed("node", "item"), "item", "left").select(
         "copy_key", F.coalesce("component", "item").alias("component"))
-    return (seen.select("doc_id", "n_shingles", "copy_key").join(kin, "copy_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return (seen.select("doc_id", "n_shingles", "copy_key", "text_key").join(kin, "copy_key", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+                    (F.col("doc_id") == F.coalesce("component", "doc_id")).alias("kept"), "text_key"))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, and one of each set of equal rows.
+
+    Rows without a ``doc_id`` stay, since no group can name them.
+    """
+    dropped = near_duplicates(docs, percent).where("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    rows = docs.withColumn("_text_key", F.xxhash64("text"))
+    left = rows.join(dropped, (rows["doc_id"] == dropped["_id"]) & (rows["_text_key"] == dropped["_key"]), "left_anti")
+    return left.distinct().drop("_text_key")

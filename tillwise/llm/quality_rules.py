@@ -60,20 +60,20 @@ def repeated_words(words: Column) -> Column:
         covered(places(h))))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every row of ``docs``; a null or blank text has no words."""
+def text_statistics(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """One column of ``docs`` and the statistics of every row; a null or blank text has no words."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    out = (docs.select("doc_id", F.array_remove(F.split(text, BLANKS), "").alias("words"), lines.alias("lines"),
+    out = (docs.select(carried, F.array_remove(F.split(text, BLANKS), "").alias("words"), lines.alias("lines"),
                        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
-           .select("doc_id", F.size("words").cast("long").alias("n_words"),
+           .select(carried, F.size("words").cast("long").alias("n_words"),
                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                    repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
                    F.size("lines").alias("n_lines")))
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return out.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        carried, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("word_chars", "n_words").alias("word_length"), share("n_symbols", "word_chars").alias("symbol_share"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
         share("n_repeat_words", "n_words").alias("repeat_word_share"))
@@ -190,20 +190,36 @@ def is_precise(rule: tuple[Test, ...], rows: DataFrame, min_precision: float, mi
             and all(r.bad >= min_precision * r.n for r in counts.values()))
 
 
+def learn_from(seen: DataFrame, labels: DataFrame) -> list[tuple[Test, ...]]:
+    """Rules from the statistics of documents and their labels (``doc_id, quality``, 0 for bad).
+
+    Other values and nulls are no labels.  Documents that fail the base checks
+    need no rule, so none is learned from them.
+    """
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return learn_rules(seen.where(~base_failed()).join(known, "doc_id").withColumn("bad", F.col("quality") == 0)
+                       .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
+
+
+def judged(seen: DataFrame, rules: list[tuple[Test, ...]]) -> DataFrame:
+    """Add ``base_failed``, ``rule`` (place of the rule that rejects a document, or null) and ``kept``."""
+    return (seen.withColumn("base_failed", base_failed())
+            .withColumn("rule", F.when(~F.col("base_failed"), rejected_by(rules)))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics, ``base_failed``, ``rule`` and ``kept`` of every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 for bad); other values and
-    nulls are no labels.  Rules are learned on documents that pass the base
-    checks.  ``rule`` is the place of the rule that rejects the document, or
-    null.  Null and blank texts have no words and fail the base checks.
-    Repeated rows are judged alike; extra columns are ignored.
+    Null and blank texts have no words and fail the base checks.  Repeated rows
+    are judged alike; extra columns are ignored.
     """
-    seen = cut_lineage(text_statistics(docs).withColumn("base_failed", base_failed()))
-    known = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    labelled = (seen.where(~F.col("base_failed")).join(known, "doc_id")
-                .withColumn("bad", F.col("quality") == 0)
-                .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
-    rules = learn_rules(labelled)
-    rule = F.when(F.col("base_failed"), F.lit(None)).otherwise(rejected_by(rules))
-    return seen.withColumn("rule", rule).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    seen = cut_lineage(text_statistics(docs))
+    return judged(seen, learn_from(seen, labels))
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the base checks and the rules keep, with all their columns."""
+    rules = learn_from(text_statistics(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")), labels)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judged(text_statistics(rows, "row"), rules).where("kept").select("row.*")

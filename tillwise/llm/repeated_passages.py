@@ -269,20 +269,15 @@ def repeated_in(docs: DataFrame) -> DataFrame:
     return ranges.join(inner, "text_key", "full")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row of ``docs``.
+def cut_texts(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """``row`` (the carried columns), ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` for every row of ``docs``."""
 
-    ``kept`` holds the bytes of the UTF-8 text that no string of 200 bytes
-    covers which also starts anywhere else, in the same or another document.
-    ``n_spans`` counts the removed ranges.  Null texts count as empty, and
-    documents that repeat lose all their long copies.  Extra columns are ignored.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 kept, sizes, removed, spans = [], [], [], []
-                for text, ranges, inner in zip(part.column(1), part.column(2), part.column(3)):
+                for text, ranges, inner in zip(*part.columns[1:]):
                     data = (text.as_py() or "").encode()
                     pairs = np.frombuffer(inner.as_py() or b"", np.int32).reshape(-1, 2)
                     if ranges.is_valid:
@@ -296,10 +291,35 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     spans.append(len(low))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
-                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                    ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = repeated_in(docs)
-    rows = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text")).join(found, "text_key", "left")
-    schema = T.StructType([docs.select("doc_id").schema[0], T.StructField("kept", T.BinaryType()),
+    rows = docs.select(F.struct(*carried).alias("row"), "text", F.xxhash64("text").alias("text_key"))
+    schema = T.StructType([rows.schema["row"], T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
-    return rows.select("doc_id", "text", "ranges", "inner").mapInArrow(run, schema)
+    return rows.join(repeated_in(docs), "text_key", "left").select("row", "text", "ranges", "inner").mapInArrow(run, schema)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row of ``docs``.
+
+    ``kept`` holds the bytes of the UTF-8 text that no string of 200 bytes
+    covers which also starts anywhere else, in the same or another document.
+    ``n_spans`` counts the removed ranges.  Null texts count as empty, and
+    documents that repeat lose all their long copies.  Extra columns are ignored.
+    """
+    return cut_texts(docs, ["doc_id"]).select("row.doc_id", "kept", "n_bytes", "n_removed", "n_spans")
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``; a character that a cut splits goes with the passage.
+
+    ``n_chars``, where there is such a column, follows the new text.
+    """
+    cut = cut_texts(docs, docs.columns)
+    # Cuts leave at most parts of characters, which become replacement characters next to intact ones.
+    valid = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("row.text").isNull() | (F.col("n_removed") == 0), F.col("row.text")).otherwise(valid)
+    out = cut.withColumn("new_text", text)
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast(docs.schema["n_chars"].dataType)
+           if "n_chars" in docs.columns else None}
+    return out.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
