@@ -64,13 +64,14 @@ def text_statistics(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
     """One column of ``docs`` and the statistics of every row; a null or blank text has no words."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    out = (docs.select(carried, F.array_remove(F.split(text, BLANKS), "").alias("words"), lines.alias("lines"),
+    rows = docs.select(carried, F.array_remove(F.split(text, BLANKS), "").alias("words"), lines.alias("lines"),
                        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
-           .select(carried, F.size("words").cast("long").alias("n_words"),
-                   F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
-                   (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                   repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-                   F.size("lines").alias("n_lines")))
+    counts = F.struct(F.size("words").cast("long").alias("n_words"),
+                      F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
+                      (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                      repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), F.size("lines").alias("n_lines"))
+    # Generated rows are computed once; plain columns would be repeated in each filter on them.
+    out = rows.select(carried, F.inline(F.array(counts)))
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return out.select(
         carried, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
