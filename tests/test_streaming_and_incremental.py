@@ -199,3 +199,58 @@ def test_bounded_dedupe_matches_exact_when_nothing_is_later_than_the_horizon(spa
     status.start_current_status(stream, f"{root}/cur", f"{root}/ckpt", dedupe_horizon="36500 days").awaitTermination()
     expected = order_plans.latest_status_changes(log)
     same(status.current_status_table(spark, f"{root}/cur").select(*expected.columns), expected)
+
+
+def _landed(spark, rows):
+    """Landed lines made up for a test: (feed, line) pairs that arrive one after another."""
+    import datetime as dtm
+
+    return spark.createDataFrame(
+        [(f"{feed}/2024-04-0{day}/{feed}_000.csv", i, line, dtm.datetime(2024, 4, day, 0, i)) for i, (day, feed, line) in enumerate(rows, 1)],
+        "file_name string, line_no int, line string, arrived_at timestamp_ntz")
+
+
+def test_line_that_moves_to_another_order_leaves_its_old_customer(spark, shop_dir):
+    from tillwise import jobs
+    from tillwise.operators.joins import sales_fact
+    from tillwise.plans.summaries import customer_summary
+    from tillwise.sources import merge, ranged
+
+    t = ShopTables(spark, shop_dir)
+    dirs = jobs.start_customer_summary(spark, tempfile.mkdtemp(prefix="tillwise-incremental-"), t.order_headers,
+                                       t.order_items, t.products, t.categories)
+    line = sales_fact(t.order_headers, t.order_items, t.products, t.categories).where("CustomerID = 100").first()
+    drop = _landed(spark, [(2, "orders", "20,2024-04-02 09:00:00.0,300,COMPLETE"),
+                           (2, "order_items", f"{line.OrderItemID},20,{line.ProductID},1.0,5.00,5.00")])
+    got = jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
+    fresh = customer_summary(sales_fact(ranged.read_ranged(spark, dirs[0], merge.ORDER_COLUMNS),
+                                        ranged.read_ranged(spark, dirs[1], merge.ORDER_ITEM_COLUMNS), t.products, t.categories))
+    assert sorted(map(str, got.select(*fresh.columns).collect())) == sorted(map(str, fresh.collect()))
+
+
+def test_revenue_survives_a_range_that_is_emptied_and_filled_again(spark):
+    from tillwise.streaming import landed
+
+    sink = tempfile.mkdtemp(prefix="tillwise-stream-")
+    far = 3_000_000
+    batches = [[(1, "orders", "5,2024-03-01 09:00:00.0,1,COMPLETE"), (1, "orders", f"{far},2024-03-02 09:00:00.0,1,COMPLETE"),
+                (1, "order_items", "1,5,1,1.0,20.00,20.00")],
+               [(2, "order_items", f"1,{far},1,1.0,20.00,20.00")], [(3, "order_items", "1,5,1,1.0,20.00,20.00")]]
+    for i, rows in enumerate(batches):
+        landed._apply_daily_batch(_landed(spark, rows), sink, i)
+    rows = landed.streamed_daily_revenue(spark, sink).collect()
+    assert [(str(r.order_date), r.revenue, r.lines, r.orders) for r in rows] == [("2024-03-01", 20.0, 1, 1)]
+
+
+def test_half_written_seed_is_filled_again(spark):
+    from tillwise import jobs
+    from tillwise.sources import merge, ranged
+
+    orders = spark.createDataFrame([(i, None, 1, "COMPLETE", None) for i in (1, 2_000_000)],
+                                   "order_id long, order_ts timestamp_ntz, customer_id long, order_status string, loaded_at timestamp_ntz")
+    path = tempfile.mkdtemp(prefix="tillwise-merge-") + "/orders"
+    ranged.write_ranges(merge.orders_for_table(orders.where("order_id = 1")), path, "order_id")
+    drop = _landed(spark, [(1, "orders", "5,2024-03-01 09:00:00.0,1,COMPLETE")])
+    for _ in range(2):
+        merged = jobs.merge_landed_orders_into(spark, path, drop, orders)
+        assert sorted(r.order_id for r in merged.collect()) == [1, 5, 2_000_000]

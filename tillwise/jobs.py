@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, graph, itemsets, joins
+from tillwise.operators.keys import rows_with_keys
 from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
 from tillwise.session import cut_lineage, shared_dir, table_dir
 from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
@@ -427,12 +428,20 @@ def source_manifest(spark, base_dir):
     return landing.source_manifest(_landed(spark, base_dir))
 
 
+def _seed_once(spark: SparkSession, rows: DataFrame, table_dir: str, key: str) -> None:
+    """Fill a range table unless an earlier run finished doing so; a half-written one is filled again."""
+    seeded = f"{table_dir.rstrip('/')}_seeded"
+    if not snapshots.is_complete(spark, seeded):
+        ranged.write_ranges(rows, table_dir, key)
+        spark.createDataFrame([(table_dir,)], "path string").write.mode("overwrite").parquet(seeded)
+
+
 def merge_landed_orders_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
                              initial: DataFrame | None = None) -> DataFrame:
     """Upsert the valid landed orders into the range-partitioned orders table at
     ``table_dir`` (created from ``initial`` when missing) and return the table."""
-    if initial is not None and not ranged.table_exists(spark, table_dir):
-        ranged.write_ranges(merge.orders_for_table(initial), table_dir, "order_id")
+    if initial is not None:
+        _seed_once(spark, merge.orders_for_table(initial), table_dir, "order_id")
     landed = landing.latest_records(landing.ORDERS.parsed(landed_lines), landing.ORDERS, keep_arrival=True)
     ranged.upsert_ranges(spark, table_dir, merge.landed_orders_for_table(landed), "order_id", merge.ORDER_COLUMNS,
                          merge.upsert_orders)
@@ -442,8 +451,8 @@ def merge_landed_orders_into(spark: SparkSession, table_dir: str, landed_lines:
 def merge_landed_order_items_into(spark: SparkSession, table_dir: str, landed_lines: DataFrame,
                                   initial: DataFrame | None = None) -> DataFrame:
     """Upsert the valid landed order lines into the range-partitioned lines table at ``table_dir``."""
-    if initial is not None and not ranged.table_exists(spark, table_dir):
-        ranged.write_ranges(merge.order_items_for_table(initial), table_dir, "order_item_id")
+    if initial is not None:
+        _seed_once(spark, merge.order_items_for_table(initial), table_dir, "order_item_id")
     landed = landing.latest_records(landing.ORDER_ITEMS.parsed(landed_lines), landing.ORDER_ITEMS)
     ranged.upsert_ranges(spark, table_dir, landed, "order_item_id", merge.ORDER_ITEM_COLUMNS, merge.upsert_order_items)
     return ranged.read_ranged(spark, table_dir, merge.ORDER_ITEM_COLUMNS)
@@ -495,8 +504,14 @@ def apply_drop_to_customer_summary(spark: SparkSession, orders_dir: str, items_d
             landed_orders = landing.latest_records(landing.ORDERS.parsed(drop_lines), landing.ORDERS,
                                                    keep_arrival=True)
             landed_items = landing.latest_records(landing.ORDER_ITEMS.parsed(drop_lines), landing.ORDER_ITEMS)
-            touched = cut_lineage(landed_orders.select("order_id").unionByName(landed_items.select("order_id"))
-                                  .distinct())
+            # A landed line can move to another order; the order that it leaves changes too.
+            # The list is saved before the tables change, so a resumed run uses the same one.
+            if not snapshots.is_complete(spark, f"{pending}/touched"):
+                left = rows_with_keys(ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS),
+                                      landed_items.select("order_item_id").distinct(), "order_item_id")
+                (landed_orders.select("order_id").unionByName(landed_items.select("order_id"))
+                 .unionByName(left.select("order_id")).distinct().write.mode("overwrite").parquet(f"{pending}/touched"))
+            touched = spark.read.parquet(f"{pending}/touched")
             if not snapshots.is_complete(spark, f"{pending}/before"):
                 old_orders = ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS)
                 old_items = ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS)

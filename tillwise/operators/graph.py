@@ -30,11 +30,11 @@ def star_edges(basket_items: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` -> ``component`` (the smallest node id reachable) for every node."""
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))

@@ -252,7 +252,7 @@ def subtotal_mismatch_lines(fact: DataFrame, tolerance_cents: int = 1) -> DataFr
     The comparison is made on exact decimals, so a difference of exactly one
     cent is never flagged because of binary rounding.
     """
-    q, p, s = (F.col(c).cast("decimal(18,2)") for c in ("Quantity", "ProductPrice", "Subtotal"))
+    q, p, s = (F.col(c).cast("decimal(18,6)") for c in ("Quantity", "ProductPrice", "Subtotal"))
     exact_diff = s - q * p
     kept = fact.where(F.col("Quantity").isNotNull() & F.col("ProductPrice").isNotNull()
                       & F.col("Subtotal").isNotNull()

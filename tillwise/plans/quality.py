@@ -93,7 +93,7 @@ def check_order_items(order_items: DataFrame, order_headers: DataFrame, products
     columns = items.columns
     items = flag_membership(items, "order_id", order_headers, "order_id", "known_order")
     items = flag_membership(items, "product_id", products, "product_id", "known_product")
-    q, p, s = (F.col(c).cast("decimal(18,2)") for c in ("quantity", "product_price", "subtotal"))
+    q, p, s = (F.col(c).cast("decimal(18,6)") for c in ("quantity", "product_price", "subtotal"))
     rules = [
         ("unknown_order", ~F.col("known_order")),
         ("unknown_product", ~F.col("known_product")),

@@ -9,7 +9,6 @@ for tables the jobs write and for cutting long lineages.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +42,15 @@ def build_session(app_name: str = "tillwise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session has none, as in a local test run, a fresh folder is
-    created and registered so that ``DataFrame.checkpoint`` works.
+    When the session has none, a folder in the warehouse serves instead: every
+    executor can reach the warehouse, which a temporary folder can't promise.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-checkpoint-"))
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -89,4 +89,4 @@ def write_csv_export(df: DataFrame, path: str, quote: str | None = '"') -> None:
         writer = writer.option("quote", "\u0000").option("escapeQuotes", "false")
     else:
         writer = writer.option("quote", quote or '"').option("escape", '"')
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.S").csv(path)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)

@@ -158,6 +158,7 @@ def _apply_daily_batch(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
     # A replayed batch whose result was already written only finishes the totals table.
     if daily.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
         before = (rows_with_keys(ranged.read_ranged(spark, totals_dir, ORDER_TOTAL_COLUMNS), touched, "order_id")
+                  .where(F.col("order_date").isNotNull())
                   if ranged.table_exists(spark, totals_dir) else after.limit(0))
         signed = (after.withColumn("n", F.lit(1))
                   .unionByName(before.select("order_id", "order_date", (-F.col("rev")).alias("rev"),
@@ -170,7 +171,10 @@ def _apply_daily_batch(batch: DataFrame, sink_dir: str, batch_id: int) -> None:
                   .agg(*[F.sum(c).alias(c) for c in DAILY_COLUMNS[1:]])
                   .where(F.col("lines") > 0).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         write_snapshot(merged, daily_dir)
-    ranged.upsert_ranges(spark, totals_dir, after, "order_id", ORDER_TOTAL_COLUMNS,
+    # Orders that lost all their lines keep a row of zeros: a range without rows would not be rewritten.
+    stored = touched.where(F.col("order_id").isNotNull()).join(after, "order_id", "left").na.fill(
+        0, ["rev", "rev_n", "lines"]).withColumn("rev", F.col("rev").cast("decimal(38,2)"))
+    ranged.upsert_ranges(spark, totals_dir, stored, "order_id", ORDER_TOTAL_COLUMNS,
                          lambda cur, src: cur.join(touched, "order_id", "left_anti").unionByName(src),
                          extra_ranges=touched)
 
