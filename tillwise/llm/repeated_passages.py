@@ -37,6 +37,9 @@ MARGIN = SPAN - GRAM
 #: Bytes of text hashed at a time, and zones compared at a time.
 BLOCK_BYTES, BLOCK_ZONES = 4_000_000, 8_000
 
+#: Slots that text keys are hashed to where a few texts are picked from all.
+KEY_SLOTS = 1 << 19
+
 BASE = 0x9E3779B97F4A7C15 | 1
 U = np.uint64
 
@@ -132,7 +135,7 @@ def in_blocks(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[by
 
 
 def mark_texts(texts: DataFrame) -> DataFrame:
-    """``text_key, n_bytes, marks, inner``: each text's distinct zones, and the ranges of those it holds twice."""
+    """Each text's distinct zones (``gram, zone, at, again``), and in ``inner`` the ranges of those it holds twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,16 +149,15 @@ def mark_texts(texts: DataFrame) -> DataFrame:
                     marks.append((at[index], gram[index], zone[index], count))
                 ends = np.concatenate([[0], np.cumsum([len(m[0]) for m in marks])]).astype(np.int32)
                 at, gram, zone, count = (np.concatenate([m[i] for m in marks]) for i in range(4))
-                items = pa.StructArray.from_arrays(
-                    [pa.array(gram.astype(U).view(np.int64)), pa.array(zone.astype(U).view(np.int64)),
-                     pa.array(at.astype(np.int32)), pa.array(count > 1)], ["gram", "zone", "at", "again"])
+                lists = (pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (
+                    gram.astype(U).view(np.int64), zone.astype(U).view(np.int64), at.astype(np.int32), count > 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(block)), pa.array([len(t) for t in block], pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends), items), pa.array(inner, pa.binary())],
-                    ["text_key", "n_bytes", "marks", "inner"])
+                     *lists, pa.array(inner, pa.binary())], ["text_key", "n_bytes", "gram", "zone", "at", "again", "inner"])
 
-    return texts.mapInArrow(run, "text_key long, n_bytes int, marks array<struct<gram: long, zone: long, at: int, "
-                                 "again: boolean>>, inner binary")
+    # One array for each column takes half the room of one array of structs.
+    return texts.mapInArrow(run, "text_key long, n_bytes int, gram array<long>, zone array<long>, at array<int>, "
+                                 "again array<boolean>, inner binary")
 
 
 def surroundings(texts: DataFrame) -> DataFrame:
@@ -248,8 +250,8 @@ def compare_zones(zones: DataFrame) -> DataFrame:
 def repeated_in(docs: DataFrame) -> DataFrame:
     """``text_key, ranges``: the byte ranges to remove, packed as pairs of 32-bit integers, for texts that have any."""
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
-    marked = cut_lineage(mark_texts(texts).where("size(marks) > 0"))
-    marks = marked.select("text_key", "n_bytes", F.inline("marks"))
+    marked = cut_lineage(mark_texts(texts).where("size(gram) > 0"))
+    marks = marked.select("text_key", "n_bytes", F.inline(F.arrays_zip("gram", "zone", "at", "again")))
     twice = marks.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
     known = cut_lineage(marks.join(twice.select("gram"), "gram"))
     # Copies of a text give the same rows; they count, and are then taken once.
@@ -262,7 +264,11 @@ def repeated_in(docs: DataFrame) -> DataFrame:
     open_ = zones.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("settled")).where("n > 1 and not settled")
     wanted = (zones.join(open_.select("gram"), "gram").select("first.text_key", F.struct("gram", "first.at").alias("place"))
               .groupBy("text_key").agg(F.collect_list("place").alias("wanted")))
-    around = surroundings(texts.join(wanted, "text_key").select("text_key", "text", "wanted"))
+    wanted = cut_lineage(wanted)
+    # A broadcast of at most KEY_SLOTS numbers keeps most other texts out of the shuffle.
+    slots = wanted.select(F.pmod("text_key", F.lit(KEY_SLOTS)).alias("slot")).distinct()
+    likely = texts.join(F.broadcast(slots), F.pmod("text_key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
+    around = surroundings(likely.join(wanted, "text_key").select("text_key", "text", "wanted"))
     partly = compare_zones(around.dropDuplicates(["gram", "text_key", "at"]))
     inner = marked.where("length(inner) > 0").groupBy("text_key").agg(F.first("inner").alias("inner"))
     ranges = whole.unionByName(partly).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
