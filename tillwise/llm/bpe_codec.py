@@ -1,7 +1,7 @@
 """BPE encoding through an index of pair occurrences, and decoding.
 
 The distinct pieces of many texts are encoded together.  They lie one after
-another in a single list of symbols, and an index maps each mergeable pair to
+another in a single array of symbols, and an index maps each mergeable pair to
 all places where it occurs.  The ranks that are in use are applied in ascending
 order: every place of the rank's pair is merged, and the places of the new
 pairs that arise beside it join the index.  Because a merge only makes pairs of
@@ -11,113 +11,115 @@ later ranks, each piece sees its own merges in the right order.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillwise.llm.byte_bpe import Vocabulary, vocabulary
+from tillwise.llm.byte_bpe import END, Vocabulary, vocabulary
 
-#: Encoded pieces kept per Python worker before the store starts afresh; bounds memory only.
-KEPT_PIECES = 600_000
+#: Encoded parts kept per Python worker before the store starts afresh; bounds memory only.
+KEPT_PARTS = 800_000
 #: Bytes of new pieces that are merged together.
-BLOCK_BYTES = 1_000_000
-
-
-def merge_pieces(pieces: list[bytes], vocab: Vocabulary) -> list[array]:
-    """The token ids of each piece."""
-    ranks, merged, parts = vocab.ranks, vocab.merged, vocab.parts
-    symbols: list[int] = []
-    starts = []
-    for piece in pieces:
-        starts.append(len(symbols))
-        symbols += map(vocab.byte_ids.__getitem__, piece)
-        symbols.append(-1)  # nothing merges across the end of a piece
-    following = list(range(1, len(symbols) + 1))
-    previous = list(range(-1, len(symbols) - 1))
-    places: dict[int, list[int]] = {}
-    for at, rank in enumerate(map(ranks.get, zip(symbols, symbols[1:]))):
-        if rank is not None:
+BLOCK_BYTES = 4_000_000
+
+
+def merge_pieces(pieces: list[bytes], vocab: Vocabulary) -> list[bytes]:
+    """The token ids of each piece (UTF-8), as little-endian 32-bit integers."""
+    parts, merged, rank_of = vocab.parts, vocab.merged, vocab.pair_ranks
+    # Pieces end in a byte that UTF-8 never has, and no pair holds its symbol.
+    data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
+    symbols = np.array([*vocab.byte_ids[:255], END], np.int32)[data]
+    following = np.arange(1, len(data) + 1, dtype=np.int32)
+    previous = following - 2
+    places: dict[int, list[np.ndarray]] = {}
+    active: list[int] = []
+
+    def add(at: np.ndarray, ranks: np.ndarray) -> None:
+        """Put places into the lists of their pairs; pairs that never merge have rank -1."""
+        order = np.argsort(ranks, kind="stable")
+        at, ranks = at[order], ranks[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
             if rank in places:
-                places[rank].append(at)
+                places[rank].append(at[start:end])
             else:
-                places[rank] = [at]
-    active = list(places)
-    heapify(active)
+                places[rank] = [at[start:end]]
+                heappush(active, rank)
+
+    add(previous[1:], rank_of(symbols[:-1], symbols[1:]))
     while active:
         rank = heappop(active)
-        left, right = parts[rank]
-        new = merged[rank]
+        (left, right), new = parts[rank], merged[rank]
         found = places.pop(rank)
-        if left == right:
-            found.sort()  # of overlapping pairs, the first one merges
-        for at in found:
-            then = following[at]
-            if symbols[at] != left or symbols[then] != right:
-                continue
-            symbols[at], symbols[then] = new, -2
-            after = following[at] = following[then]
-            previous[after] = at
-            before = previous[at]
-            for place, pair in ((at, (new, symbols[after])), (before, (symbols[before], new))):
-                more = ranks.get(pair)
-                if more is not None:
-                    if more in places:
-                        places[more].append(place)
-                    else:
-                        places[more] = [place]
-                        heappush(active, more)
-    starts.append(len(symbols))
-    return [array("I", [s for s in symbols[a:b] if s >= 0]) for a, b in zip(starts, starts[1:])]
+        at = found[0] if len(found) == 1 else np.concatenate(found)
+        then = following[at]
+        fits = (symbols[at] == left) & (symbols[then] == right)
+        at = at[fits]
+        if left == right:  # of overlapping pairs, the first, third, ... merge
+            at = np.unique(at)
+            in_turn = np.arange(len(at))
+            first = np.concatenate([[True], at[1:] != following[at[:-1]]])[:len(at)]
+            at = at[(in_turn - np.maximum.accumulate(np.where(first, in_turn, 0))) % 2 == 0]
+        if not len(at):
+            continue
+        then = following[at]
+        symbols[at], symbols[then] = new, -1
+        after = following[at] = following[then]
+        previous[after] = at
+        before = previous[at]
+        beside = np.concatenate([symbols[before], np.full(len(at), new, np.int32)])
+        add(np.concatenate([before, at]), rank_of(beside, np.concatenate([beside[len(at):], symbols[after]])))
+    left_over = symbols[symbols >= 0]
+    ends = np.flatnonzero(left_over == END) * 4
+    ids = left_over.astype("<u4").tobytes()
+    return [ids[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())] if pieces else []
 
 
 class Encoder(dict):
-    """piece -> its ids as little-endian 32-bit integers."""
+    """piece, or longer part of a text -> its ids as little-endian 32-bit integers."""
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
         self.vocab = vocab
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode the pieces that are new, in blocks of bounded size."""
+    def learn(self, parts: Iterable[str]) -> None:
+        """Encode the parts, their new pieces in blocks of bounded size."""
+        cut = {part: self.vocab.pieces(part) for part in parts}
         block, size = [], 0
-        for piece in pieces:
+        for piece in {p for pieces in cut.values() for p in pieces if p not in self}:
             block.append(piece)
             size += len(piece)
             if size >= BLOCK_BYTES:
                 self.merge(block)
                 block, size = [], 0
         self.merge(block)
+        for part, pieces in cut.items():
+            if len(pieces) > 1:
+                self[part] = b"".join(map(self.__getitem__, pieces))
 
     def merge(self, block: list[str]) -> None:
-        for piece, ids in zip(block, merge_pieces([p.encode() for p in block], self.vocab), strict=True):
-            self[piece] = little_endian(ids)
+        self.update(zip(block, merge_pieces([p.encode() for p in block], self.vocab), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         vocab = self.vocab
-        if len(self) >= KEPT_PIECES:
+        if len(self) >= KEPT_PARTS:
             self.clear()
-        split = [[section if i % 2 else vocab.pieces(section) for i, section in enumerate(vocab.sections(text))]
+        split = [[section if i % 2 else vocab.words(section) for i, section in enumerate(vocab.sections(text))]
                  for text in texts]
-        self.learn({p for sections in split for pieces in sections[::2] for p in pieces if p not in self})
+        self.learn({*chain.from_iterable(parts for sections in split for parts in sections[::2])} - self.keys())
         for sections in split:
-            yield b"".join(little_endian(array("I", [vocab.special[part]])) if i % 2
+            yield b"".join(vocab.special[part].to_bytes(4, "little") if i % 2
                            else b"".join(map(self.__getitem__, part)) for i, part in enumerate(sections))
 
 
-def little_endian(ids: array) -> bytes:
-    if array("I", [1]).tobytes()[0] != 1:
-        ids = ids[:]
-        ids.byteswap()
-    return ids.tobytes()
-
-
-def decode(ids: array, vocab: Vocabulary) -> str:
+def decode(ids: Iterable[int], vocab: Vocabulary) -> str:
     """The text that the ids stand for; byte runs that are no UTF-8 become replacement characters."""
     return b"".join(map(vocab.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -128,7 +130,7 @@ def encoder(tokenizer_json: str) -> Encoder:
     return Encoder(vocabulary(tokenizer_json))
 
 
-def in_bounded_groups(texts: Iterable[str | None], most_chars: int = 8_000_000) -> Iterator[list[str]]:
+def in_bounded_groups(texts: Iterable[str | None], most_chars: int = 16_000_000) -> Iterator[list[str]]:
     """The texts in order (null as empty), in lists of about so many characters."""
     group, size = [], 0
     for text in texts:

@@ -3,9 +3,10 @@
 For a byte string, BPE's encoding of each prefix is found by dynamic
 programming: the encoding of ``w[:i]`` ends in exactly one token ``t``, the one
 that BPE leaves standing next to the last token of ``w[:i - len(t)]``.  So the
-count at ``i`` is the count at ``i - len(t)`` plus one, and one pass over a
-piece gives the counts at all of its prefixes.  :class:`PrefixCounts` joins the
-pieces' tables to one of the whole text and answers
+count at ``i`` is the count at ``i - len(t)`` plus one.  Words share their
+beginnings, so counts at prefixes are stored once for all pieces.
+:class:`PrefixCounts` joins the pieces' counts to a table of the whole text and
+answers
 
 * how many tokens the text or any prefix of it has,
 * how long the longest prefix within a token budget is,
@@ -27,12 +28,16 @@ from pyspark.sql import types as T
 from tillwise.llm.byte_bpe import Vocabulary, vocabulary
 
 #: Tables kept per Python worker before the store starts afresh; bounds memory only.
-KEPT_PIECES = 400_000
+KEPT_PARTS = 600_000
+KEPT_PREFIXES = 800_000
 KEPT_PAIRS = 1_000_000
+#: Bytes of a piece, at most, whose prefixes are kept for other pieces.
+SHARED = 64
+TAIL = 4
 
 
 class PieceTables(dict):
-    """piece -> token counts at its byte prefixes, from the empty one on."""
+    """part of a text -> token count, from the counts at prefixes that pieces share."""
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
@@ -43,14 +48,40 @@ class PieceTables(dict):
         usable = {*self.origin, *vocab.byte_ids}
         self.ids = {t: i for i, t in vocab.token_bytes.items() if i in usable}
         self.longest = max(map(len, self.ids))
+        #: The last bytes of tokens -> size of the longest token that ends so.
+        self.reach = {t[-TAIL:]: len(t) for t in sorted(self.ids, key=len) if len(t) >= TAIL}
         self.fits: dict[tuple[int, int], bool] = {}
+        #: prefix -> (its token count, its last token)
+        self.known: dict[bytes, tuple[int, int]] = {}
 
-    def __missing__(self, piece: str):
-        if len(self) >= KEPT_PIECES:
+    def __missing__(self, part: str) -> int:
+        if len(self) >= KEPT_PARTS:
             self.clear()
-        counts = self.prefixes(piece.encode())[0]
-        table = self[piece] = bytes(counts) if counts[-1] < 256 else tuple(counts)
-        return table
+        if len(self.known) >= KEPT_PREFIXES:
+            self.known.clear()
+        words = [piece.encode() for piece in self.vocab.pieces(part)]
+        count = self[part] = 1 if part in self.vocab.special else sum(
+            self.at_end(w)[0] if len(w) <= SHARED else self.prefixes(w)[0][-1] for w in words)
+        return count
+
+    def at_end(self, word: bytes) -> tuple[int, int]:
+        """Token count and last token of a short byte string, which is kept as a prefix of others."""
+        found = self.known.get(word)
+        if found is None:
+            ids, fits = self.ids, self.fits
+            for start in range(max(0, len(word) - self.reach.get(word[-TAIL:], TAIL - 1)), len(word)):
+                token = ids.get(word[start:])
+                if token is None:
+                    continue
+                count = 0
+                if start:
+                    count, last = self.at_end(word[:start])
+                    pair = last, token
+                    if not (fits[pair] if pair in fits else self.stay_apart(*pair)):
+                        continue
+                found = self.known[word] = count + 1, token
+                break
+        return found
 
     def prefixes(self, word: bytes) -> tuple[list[int], list[int]]:
         """Token count and last token of ``word[:0]``, ``word[:1]``, ... ``word``."""
@@ -97,54 +128,58 @@ class PieceTables(dict):
         self.fits[left, right] = apart
         return apart
 
-    def leading_bytes(self, piece: str, tokens: int) -> int:
-        """Bytes that the first ``tokens`` tokens of a piece cover."""
-        word = piece.encode()
-        counts, last = self.prefixes(word)
-        end = len(word)
-        while counts[end] > tokens:
-            end -= len(self.vocab.token_bytes[last[end]])
-        return end
+    def leading_bytes(self, part: str, tokens: int) -> int:
+        """Bytes that the first ``tokens`` tokens of a part cover."""
+        size = 0
+        for piece in self.vocab.pieces(part):
+            word = piece.encode()
+            counts, last = self.prefixes(word)
+            end = len(word)
+            while counts[end] > tokens:
+                end -= len(self.vocab.token_bytes[last[end]])
+            size += end
+            if end < len(word):
+                break
+            tokens -= counts[end]
+        return size
 
 
 class PrefixCounts:
     """Token counts at every prefix of one text."""
 
     def __init__(self, text: str, tables: PieceTables):
-        self.tables, self.special, self.pieces = tables, tables.vocab.special, []
+        self.tables, self.special, self.parts = tables, tables.vocab.special, []
         for i, section in enumerate(tables.vocab.sections(text)):
-            self.pieces += [section] if i % 2 else tables.vocab.pieces(section)
-        #: Token counts at the ends of pieces, from the empty prefix on.
-        self.at_piece = [0, *accumulate(1 if p in self.special else tables[p][-1] for p in self.pieces)] \
-            if len(self.special) and any(s in text for s in self.special) \
-            else [0, *accumulate(t[-1] for t in map(tables.__getitem__, self.pieces))]
+            self.parts += [section] if i % 2 else tables.vocab.words(section)
+        #: Token counts at the ends of parts, from the empty prefix on.
+        self.at_part = [0, *accumulate(map(tables.__getitem__, self.parts))]
 
     @property
     def total(self) -> int:
-        return self.at_piece[-1]
+        return self.at_part[-1]
 
     def at(self, n_chars: int) -> int:
         """Tokens of the text's first ``n_chars`` characters."""
         k, start = 0, 0
-        while k < len(self.pieces) and start + len(self.pieces[k]) <= n_chars:
-            start += len(self.pieces[k])
+        while k < len(self.parts) and start + len(self.parts[k]) <= n_chars:
+            start += len(self.parts[k])
             k += 1
-        rest = self.pieces[k][:n_chars - start] if k < len(self.pieces) else ""
-        # A cut can change the pieces next to it: white space splits by what follows it.
-        if rest and self.pieces[k] in self.special and k:
+        rest = self.parts[k][:n_chars - start] if k < len(self.parts) else ""
+        # A cut can change the parts next to it: white space splits by what follows it.
+        if rest and self.parts[k] in self.special and k:
             k -= 1
-            rest = self.pieces[k] + rest
-        while k and self.pieces[k - 1].isspace():
+            rest = self.parts[k] + rest
+        while k and self.parts[k - 1][-1].isspace():
             k -= 1
-            rest = self.pieces[k] + rest
-        return self.at_piece[k] + (PrefixCounts(rest, self.tables).total if rest else 0)
+            rest = self.parts[k] + rest
+        return self.at_part[k] + (PrefixCounts(rest, self.tables).total if rest else 0)
 
     def leading_bytes(self, tokens: int) -> int:
         """UTF-8 bytes that the text's first ``tokens`` tokens cover."""
-        k = bisect_right(self.at_piece, tokens) - 1
-        size = len("".join(self.pieces[:k]).encode())
-        if k < len(self.pieces) and self.pieces[k] not in self.special:
-            size += self.tables.leading_bytes(self.pieces[k], tokens - self.at_piece[k])
+        k = bisect_right(self.at_part, tokens) - 1
+        size = len("".join(self.parts[:k]).encode())
+        if k < len(self.parts) and self.parts[k] not in self.special:
+            size += self.tables.leading_bytes(self.parts[k], tokens - self.at_part[k])
         return size
 
 
