@@ -68,7 +68,12 @@ class Vocabulary:
         self.token_bytes.update({i: t.encode() for t, i in self.special.items()})
         self._special = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
                          if self.special else None)
-        self.pieces = regex.compile(PIECE_PATTERN).findall
+        self._pieces = regex.compile(PIECE_PATTERN).findall
+
+    def pieces(self, text: str) -> list[str]:
+        """The text cut where merges never cross."""
+        # Most parts are a space and letters, which is one piece.
+        return [text] if text[:1] == " " and text[1:].isalpha() else self._pieces(text)
 
     def words(self, section: str) -> list[str]:
         """The section in parts that are encoded alike wherever they stand.
