@@ -10,7 +10,7 @@ and the share of equal coordinates still estimates Jaccard similarity with
 concentration bounds.
 
 Documents that agree in a band of coordinates are candidates.  Bands are chosen
-so that a pair at the least similarity is missed about three times in a million.
+so that a pair at the least similarity is missed less than once in 100,000.
 Candidates form groups; each group's full shingle sets are then compared, and
 only confirmed pairs link.  Three things keep hot groups from costing all pairs:
 copies are collapsed first, a large group is dealt in blocks that all meet one
@@ -20,6 +20,7 @@ common member, and blocks only meet each other if that left them apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ from tillwise.session import cut_lineage
 
 #: Words of a shingle.
 SHINGLE = 5
-#: Bands and coordinates in a band: a pair at 0.85 shares no band with chance (1 - 0.85 ** 8) ** 40 = 3e-6.
-BANDS, BAND_ROWS = 40, 8
+#: Bands, and the chance that a pair at the least similarity may have to share none.
+BANDS, MISSED = 40, 1e-5
 #: Shingles that a block of a group holds, about; bounds the memory of a task.
 BLOCK_SHINGLES = 400_000
 KEPT_WORDS = 1_000_000
@@ -98,7 +99,12 @@ def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return filled.reshape(n, size)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """Coordinates in a band, as many as ``MISSED`` allows: 8 at 85 percent (missed 3 times in a million), 6 at 80."""
+    return max(1, int(log(1 - MISSED ** (1 / BANDS)) / log(percent / 100))) if percent < 100 else 8
+
+
+def sketch_documents(docs: DataFrame, in_band: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, copy_key, bands`` for every row; equal sets have equal copy keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +112,9 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 sets = [shingles(t.as_py()) for t in part.column(1)]
-                rows = sketches(sets, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+                rows = sketches(sets, BANDS * in_band).reshape(-1, BANDS, in_band)
                 keys = np.full(rows.shape[:2], 0, np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-                for k in range(BAND_ROWS):
+                for k in range(in_band):
                     keys = mix(keys * GOLDEN + rows[:, :, k])
                 ends = np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -188,7 +194,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Null and blank texts have no shingles and link with nothing.  Rows that
     repeat a ``doc_id`` each get a result row; extra columns are ignored.
     """
-    seen = cut_lineage(sketch_documents(docs))
+    seen = cut_lineage(sketch_documents(docs, band_rows(percent)))
     # Equal sets are one item from here on, the smallest id standing for them.
     copies = seen.where("n_shingles > 0").groupBy("copy_key").agg(
         F.min("doc_id").alias("item"), F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
