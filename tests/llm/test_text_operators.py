@@ -9,6 +9,7 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tillwise.llm import (bpe_codec, chunk_dedup, language_id, license_scan, near_duplicates, quality_rules,
@@ -165,7 +166,9 @@ def test_large_groups_are_compared_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
-def test_repeated_passages_match_counting(docs, nothing):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
+def test_repeated_passages_match_counting(docs, nothing, crowd, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     texts = [(t or "").encode() for t in texts_of(docs)]
     starts = collections.Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
 
@@ -183,6 +186,15 @@ def test_repeated_passages_match_counting(docs, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_suffixes_are_in_order():
+    rng = random.Random(8)
+    after = ["".join(rng.choices("ab", k=rng.randint(1, 9))).encode() * 20 for _ in range(300)]
+    gram = np.array([rng.randrange(4) for _ in after], np.uint64)
+    rows, _ = repeated_passages.as_matrix([a[:repeated_passages.MARGIN] for a in after], False)
+    order = repeated_passages.suffix_order(gram, rows, repeated_passages.prefix_hashes(rows))
+    assert order.tolist() == sorted(range(len(after)), key=lambda i: (gram[i], rows[i].tobytes()))
+
+
 def test_mix_meets_targets(spark, nothing):
     rng = random.Random(5)
     rows = [(i, prose(i, rng.randint(1, 60)), None if i % 7 == 0 else f"s{min(i % 9, 4)}") for i in range(600)]

@@ -1,8 +1,9 @@
 """Exact removal of repeated passages: every byte that a repeated 200-byte string covers.
 
-The idea is a suffix sort that compares by hashes: two strings are equal up to
-where their prefix hashes agree.  Sorting all suffixes of a corpus would move
-each byte many times, so only suffixes that can matter meet.
+The work is a suffix sort that compares by hashes: binary search over prefix
+hashes finds how far two suffixes agree, and the next byte orders them.  Sorting
+all suffixes of a corpus would move each byte many times, so only suffixes that
+can matter meet.
 
 1. In each 200-byte window the 64-byte gram with the smallest hash is its anchor.
    Equal windows have equal anchors at equal places, so a repeated window's anchor
@@ -10,10 +11,13 @@ each byte many times, so only suffixes that can matter meet.
 2. Around an anchor lies its zone: all windows that hold it.  A zone that
    occurs twice as a whole is repeated throughout, which settles the inside of
    long passages.
-3. At the ends of passages only part of a zone repeats.  There, for each shift
-   of the window, the strings of the zones that share an anchor are put in order
-   by their prefix hashes, neighbours are compared byte by byte, and the first
-   and last shift with a partner give the removed range.
+3. At the ends of passages only part of a zone repeats.  There the suffixes that
+   begin at anchors are merge-sorted; the order of those that begin one byte
+   earlier follows from it, and so on to the edge of the zone.  In each order,
+   neighbours with equal hashes over 200 bytes are compared byte by byte, and the
+   first and last window with a partner give the removed range.
+4. An anchor with very many different surroundings is too much for one task.
+   All windows around it are counted by digest instead.
 
 Anchors are counted before they are joined, so frequent passages and large groups
 of copies cost one row for each distinct surrounding, not one for each pair.
@@ -25,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +41,8 @@ SPAN, GRAM = 200, 64
 MARGIN = SPAN - GRAM
 #: Bytes of text hashed at a time, and zones compared at a time.
 BLOCK_BYTES, BLOCK_ZONES = 4_000_000, 8_000
+#: Zones of one anchor that a task may sort; the windows of more are counted across all tasks.
+CROWD = 20_000
 
 #: Slots that text keys are hashed to where a few texts are picked from all.
 KEY_SLOTS = 1 << 19
@@ -194,6 +201,49 @@ def prefix_hashes(rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def common_extensions(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading bytes the strings ``a`` and ``b`` share, by binary search over their prefix hashes."""
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), len(hashes) - 1)
+    for _ in range(len(hashes).bit_length()):
+        middle = (low + high + 1) // 2
+        same = hashes[middle, a] == hashes[middle, b]
+        low, high = np.where(same, middle, low), np.where(same, high, np.maximum(middle - 1, low))
+    return low
+
+
+def suffix_order(gram: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Mergesort of the suffixes that begin at the anchors: by gram, then by the bytes after it.
+
+    Each level merges all pairs of runs at once: an item's new place is its place
+    in its own run plus the number of items of the other run that go before it.
+    """
+    n, width = len(gram), 1
+    order, place = np.arange(n), np.arange(n)
+
+    def precedes(a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        out = gram[a] < gram[b]
+        tied = np.flatnonzero(gram[a] == gram[b])
+        x, y = a[tied], b[tied]
+        shared = common_extensions(hashes, x, y)
+        at = np.minimum(shared, rows.shape[1] - 1)
+        out[tied] = np.where(shared == rows.shape[1], or_equal[tied], rows[x, at] < rows[y, at])
+        return out
+
+    while width < n:
+        run = place // width
+        first = np.minimum((run ^ 1) * width, n)
+        low, high = first.copy(), np.minimum(first + width, n)
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            before = precedes(order[middle], order[open_], run[open_] % 2 == 1)
+            low[open_] = np.where(before, middle + 1, low[open_])
+            high[open_] = np.where(before, high[open_], middle)
+        merged_order = np.empty_like(order)
+        merged_order[run // 2 * 2 * width + place % width + low - first] = order
+        order, width = merged_order, 2 * width
+    return order
+
+
 def repeated_ranges(gram: np.ndarray, before: list[bytes], after: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each zone, the most and fewest bytes before the anchor with which a window has an equal elsewhere.
 
@@ -203,15 +253,18 @@ def repeated_ranges(gram: np.ndarray, before: list[bytes], after: list[bytes]) -
     right, n_right = as_matrix(after, False)
     from_left, from_right = prefix_hashes(left), prefix_hashes(right)
     most, fewest = np.full(len(gram), -1), np.full(len(gram), -1)
+    order = suffix_order(gram, right, from_right)
     for shift in range(MARGIN + 1):
-        fits = np.flatnonzero((n_left >= shift) & (n_right >= MARGIN - shift))
-        string = scatter(scatter(from_left[shift, fits] + gram[fits]) + from_right[MARGIN - shift, fits])
-        order = np.argsort(string, kind="stable")
-        a, b = fits[order[:-1]], fits[order[1:]]
-        same = string[order[:-1]] == string[order[1:]]
+        if shift:
+            # Suffixes that begin one byte earlier: sorted by that byte, ties stay in order.
+            order = order[n_left[order] >= shift]
+            order = order[np.argsort(left[order, shift - 1], kind="stable")]
+        fits = order[n_right[order] >= MARGIN - shift]
+        a, b = fits[:-1], fits[1:]
+        same = ((gram[a] == gram[b]) & (from_left[shift, a] == from_left[shift, b])
+                & (from_right[MARGIN - shift, a] == from_right[MARGIN - shift, b]))
         a, b = a[same], b[same]
-        true = ((gram[a] == gram[b]) & (left[a, :shift] == left[b, :shift]).all(1)
-                & (right[a, :MARGIN - shift] == right[b, :MARGIN - shift]).all(1))
+        true = (left[a, :shift] == left[b, :shift]).all(1) & (right[a, :MARGIN - shift] == right[b, :MARGIN - shift]).all(1)
         found = np.concatenate([a[true], b[true]])
         most[found] = shift
         fewest[found] = np.where(fewest[found] < 0, shift, fewest[found])
@@ -247,6 +300,41 @@ def compare_zones(zones: DataFrame) -> DataFrame:
     return zones.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "text_key long, start int, end int")
 
 
+def count_windows(zones: DataFrame) -> DataFrame:
+    """What :func:`compare_zones` finds, without bringing the zones of an anchor together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = MARGIN + 8  # the anchor's hash stands for its bytes
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                rows = []
+                for gram, key, at, before, after in zip(*(c.to_pylist() for c in batch.slice(first, 1000).columns)):
+                    zone = before + gram.to_bytes(8, "little", signed=True) + after
+                    rows += [(key, at, at - len(before) + i, xxhash.xxh3_128_digest(zone[i:i + size]))
+                             for i in range(min(len(before), len(zone) - size) + 1)]
+                columns = zip(*rows) if rows else ((),) * 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                    ["text_key", "at", "start", "digest"])
+
+    windows = zones.select("gram", "text_key", "at", "before", "after").mapInArrow(
+        run, "text_key long, at int, start int, digest binary")
+    twice = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (windows.join(twice, "digest").groupBy("text_key", "at")
+            .agg(F.min("start").alias("start"), (F.max("start") + SPAN).alias("end")).select("text_key", "start", "end"))
+
+
+def zones_around(texts: DataFrame, wanted: DataFrame, crowded: bool) -> DataFrame:
+    """The surroundings of the places in ``wanted`` (``text_key, wanted``) whose anchors are, or aren't, crowded."""
+    wanted = wanted.select("text_key", F.filter("wanted", lambda place: place["crowded"] == crowded).alias("wanted")).where(
+        "size(wanted) > 0")
+    # A broadcast of at most KEY_SLOTS numbers keeps most other texts out of the shuffle.
+    slots = wanted.select(F.pmod("text_key", F.lit(KEY_SLOTS)).alias("slot")).distinct()
+    likely = texts.join(F.broadcast(slots), F.pmod("text_key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
+    around = surroundings(likely.join(wanted, "text_key").select("text_key", "text", "wanted"))
+    return around.dropDuplicates(["gram", "text_key", "at"])
+
+
 def repeated_in(docs: DataFrame) -> DataFrame:
     """``text_key, ranges``: the byte ranges to remove, packed as pairs of 32-bit integers, for texts that have any."""
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
@@ -262,14 +350,13 @@ def repeated_in(docs: DataFrame) -> DataFrame:
              .select("text_key", F.greatest(F.col("at") - MARGIN, F.lit(0)).alias("start"),
                      F.least(F.col("at") + GRAM + MARGIN, F.col("n_bytes")).alias("end")))
     open_ = zones.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("settled")).where("n > 1 and not settled")
-    wanted = (zones.join(open_.select("gram"), "gram").select("first.text_key", F.struct("gram", "first.at").alias("place"))
+    open_ = open_.select("gram", (F.col("n") > CROWD).alias("crowded"))
+    wanted = (zones.join(open_, "gram").select("first.text_key", F.struct("gram", "first.at", "crowded").alias("place"))
               .groupBy("text_key").agg(F.collect_list("place").alias("wanted")))
     wanted = cut_lineage(wanted)
-    # A broadcast of at most KEY_SLOTS numbers keeps most other texts out of the shuffle.
-    slots = wanted.select(F.pmod("text_key", F.lit(KEY_SLOTS)).alias("slot")).distinct()
-    likely = texts.join(F.broadcast(slots), F.pmod("text_key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
-    around = surroundings(likely.join(wanted, "text_key").select("text_key", "text", "wanted"))
-    partly = compare_zones(around.dropDuplicates(["gram", "text_key", "at"]))
+    partly = compare_zones(zones_around(texts, wanted, crowded=False))
+    if not wanted.where(F.exists("wanted", lambda place: place["crowded"])).isEmpty():
+        partly = partly.unionByName(count_windows(zones_around(texts, wanted, crowded=True)))
     inner = marked.where("length(inner) > 0").groupBy("text_key").agg(F.first("inner").alias("inner"))
     ranges = whole.unionByName(partly).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return ranges.join(inner, "text_key", "full")
