@@ -24,6 +24,8 @@ BLANKS = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 #: Words in a window whose repetition counts.
 WINDOW = 5
+#: Labelled documents, at most, that rules are learned from, picked by a hash of their ids; they fit a broadcast.
+LABELLED = 50_000
 #: What the rules may test, mostly shares that do not depend on a text's length.
 FEATURES = ("n_words", "word_length", "symbol_share", "dup_line_share", "repeat_word_share")
 
@@ -191,14 +193,18 @@ def is_precise(rule: tuple[Test, ...], rows: DataFrame, min_precision: float, mi
             and all(r.bad >= min_precision * r.n for r in counts.values()))
 
 
-def learn_from(seen: DataFrame, labels: DataFrame) -> list[tuple[Test, ...]]:
-    """Rules from the statistics of documents and their labels (``doc_id, quality``, 0 for bad).
+def picked_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, quality`` (0 for bad, 1 for good) for at most ``LABELLED`` documents; other values are no labels."""
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
 
-    Other values and nulls are no labels.  Documents that fail the base checks
-    need no rule, so none is learned from them.
+
+def learn_from(seen: DataFrame, known: DataFrame) -> list[tuple[Test, ...]]:
+    """Rules from the statistics of documents and their picked labels.
+
+    Documents that fail the base checks need no rule, so none is learned from them.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return learn_rules(seen.where(~base_failed()).join(known, "doc_id").withColumn("bad", F.col("quality") == 0)
+    return learn_rules(seen.where(~base_failed()).join(F.broadcast(known), "doc_id").withColumn("bad", F.col("quality") == 0)
                        .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(2))))
 
 
@@ -216,11 +222,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are judged alike; extra columns are ignored.
     """
     seen = cut_lineage(text_statistics(docs))
-    return judged(seen, learn_from(seen, labels))
+    return judged(seen, learn_from(seen, picked_labels(labels)))
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the base checks and the rules keep, with all their columns."""
-    rules = learn_from(text_statistics(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")), labels)
+    known = cut_lineage(picked_labels(labels))
+    # The labelled texts are found by a broadcast of their ids, so no text is shuffled.
+    rules = learn_from(text_statistics(docs.join(F.broadcast(known), "doc_id", "left_semi")), known)
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return judged(text_statistics(rows, "row"), rules).where("kept").select("row.*")
