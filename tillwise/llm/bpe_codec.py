@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tillwise.llm.byte_bpe import END, Vocabulary, vocabulary
 
 #: Encoded parts kept per Python worker before the store starts afresh; bounds memory only.
-KEPT_PARTS = 800_000
+KEPT_PARTS = 500_000
 #: Bytes of new pieces that are merged together.
 BLOCK_BYTES = 4_000_000
 
@@ -130,7 +130,7 @@ def encoder(tokenizer_json: str) -> Encoder:
     return Encoder(vocabulary(tokenizer_json))
 
 
-def in_bounded_groups(texts: Iterable[str | None], most_chars: int = 16_000_000) -> Iterator[list[str]]:
+def in_bounded_groups(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator[list[str]]:
     """The texts in order (null as empty), in lists of about so many characters."""
     group, size = [], 0
     for text in texts:
