@@ -222,6 +222,16 @@ def test_mix_meets_targets(spark, nothing):
     assert source_mix.words_taken(nothing).count() == 0 and source_mix.mixed_documents(nothing).count() == 0
 
 
+def test_small_sources_meet_targets_in_a_large_mix(spark):
+    small = {f"s{i}": n for i, n in enumerate((10, 15, 40, 100, 1000))}
+    docs = spark.range(5000).selectExpr("id as doc_id", "repeat('word ', 4000) as text", "'large' as source").unionByName(
+        spark.createDataFrame([(9000 + n, "word " * n, s) for s, n in small.items()], "doc_id long, text string, source string"))
+    taken = source_mix.words_taken(docs).where("source != 'large'").collect()
+    assert {r.source: r.target for r in taken} == {s: 2 * n for s, n in small.items()}
+    assert all(abs(r.taken - r.target) <= 5 for r in taken), taken
+    assert source_mix.mixed_documents(docs).where("source != 'large'").count() == 2 * len(small)
+
+
 def test_other_operators_take_empty_tables(spark, nothing, tokenizer):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for out in (quality_rules.judge_documents(nothing, labels), quality_rules.accepted_documents(nothing, labels),

@@ -5,11 +5,14 @@ stands at the golden-ratio point ``frac(i * phi)``; cumulative target weights
 map the point to a source, so every stretch of the sequence holds the sources
 in nearly the wanted proportions.  A source's documents, in shuffled order, lie
 end to end on a line of words that is cut into equal blocks; its ``r``-th slot
-takes block ``r`` of them, from the start again once all were taken.
+takes block ``r`` of them, from the start again once all were taken.  Blocks are
+short, and shorter still in small sources, which get more slots for it: so a
+source meets its target within a few words or a tiny part of its size, however
+large the others are.
 
 Running totals are taken within small buckets first and over bucket sums then,
-so a source that holds most of the rows is spread over all tasks.  The number
-of slots is bounded, and so is the schedule, whatever the size of the corpus.
+so a source that holds most of the rows is spread over all tasks.  The schedule
+grows with the corpus and is spread in the same way.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from tillwise.session import cut_lineage
 BLANKS = r"[ \t-\r]+"
 #: Weights of the sources in code-point order, repeated as needed.
 WEIGHTS = (3, 1, 2)
-GOLDEN = 0.6180339887498949
-#: Most slots of a schedule; blocks are as long as that takes.
-SLOTS = 1_000_000
+#: The golden ratio's fraction, and that of 2**20 times the ratio.
+GOLDEN, GOLDEN_STRETCH = 0.6180339887498949, 0.607787409740351
+#: Most words of a block, and the blocks that a source has at least unless they would be shorter than a word.
+BLOCK_WORDS, BLOCKS = 24, 10_000
 #: Sources are looked up by equal parts of the unit interval.
 PARTS = 1024
 #: Rows that one task puts in order at a time, on average.
@@ -48,7 +52,7 @@ def with_running_total(rows: DataFrame, group: str, bucket: str, order: list[str
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``place, source, source_size, target`` for every source.
+    """``place, source, source_size, target, block_words`` for every source.
 
     Targets are shares by weight of ``share`` times all words; none exceeds
     ``most`` times its source's size, and what it gives up goes to the others by
@@ -68,10 +72,12 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
            .withColumn("level", F.max(F.when(F.col("level") <= F.col("ceiling") * (1 + 1e-12), F.col("level")))
                        .over(everything)))
     return out.select("place", "source", "source_size",
-                      F.least(most * F.col("source_size"), F.col("level") * F.col("weight")).alias("target"))
+                      F.least(most * F.col("source_size"), F.col("level") * F.col("weight")).alias("target"),
+                      F.least(F.greatest(F.ceil(F.col("source_size") / BLOCKS), F.lit(1)), F.lit(BLOCK_WORDS))
+                      .cast("long").alias("block_words"))
 
 
-def schedule(targets: DataFrame, block_words: int, n_slots: int) -> DataFrame:
+def schedule(targets: DataFrame) -> DataFrame:
     """``slot, place, rank, block``: which source each slot draws from, and which of its blocks.
 
     ``rank`` numbers a source's slots in schedule order.  No block is taken more
@@ -79,12 +85,15 @@ def schedule(targets: DataFrame, block_words: int, n_slots: int) -> DataFrame:
     """
     everything = Window.partitionBy()
     upto = Window.orderBy("place")
-    spans = (targets.withColumn("total", F.sum("target").over(everything)).where("total > 0")
-             .select("place", F.ceil(F.col("source_size") / block_words).alias("n_blocks"),
-                     (F.sum("target").over(upto) / F.col("total")).alias("to"), (F.col("target") / F.col("total")).alias("width"))
+    wanted = targets.withColumn("slots", F.col("target") / F.col("block_words"))
+    n_slots = ceil(wanted.agg(F.sum("slots")).first()[0] or 0)
+    spans = (wanted.withColumn("total", F.sum("slots").over(everything)).where("total > 0")
+             .select("place", F.ceil(F.col("source_size") / F.col("block_words")).alias("n_blocks"),
+                     (F.sum("slots").over(upto) / F.col("total")).alias("to"))
              .withColumn("from", F.coalesce(F.lag("to").over(upto), F.lit(0.0))).where("to > from")
              .withColumn("part", F.explode(F.sequence(F.floor(F.col("from") * PARTS), F.floor(F.col("to") * PARTS)))))
-    point = (F.col("slot") + 0.5) * GOLDEN
+    # In two parts, so that points stay exact in long schedules.
+    point = F.shiftright("slot", 20) * GOLDEN_STRETCH + (F.col("slot") % (1 << 20) + 0.5) * GOLDEN
     slots = (targets.sparkSession.range(n_slots).withColumnRenamed("id", "slot")
              .withColumn("point", point - F.floor(point))
              .withColumn("part", F.floor(F.col("point") * PARTS))
@@ -104,9 +113,8 @@ def laid_out(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     sizes = cut_lineage(docs.select(
         "doc_id", "source", F.size(F.array_remove(F.split(text, BLANKS), "")).cast("long").alias("size"),
         F.xxhash64("text").alias("text_key")))
-    n, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n = sizes.count()
     targets = cut_lineage(source_targets(sizes))
-    block_words = max(1, ceil(1.5 * total / SLOTS))
     # The shuffle: rows by a hash, whose leading bits deal them to buckets.
     bits = max(1, ceil(log2(max(2, n / BUCKET_ROWS))))
     rows = (sizes.withColumn("shuffled", F.xxhash64("doc_id", "text_key", F.lit("mix")))
@@ -115,9 +123,8 @@ def laid_out(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     known = targets.withColumnRenamed("source", "_source")
     rows = (rows.join(known, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "text_key", "source", "size", "place", "source_size", "target", "before",
-                    F.lit(block_words).cast("long").alias("block_words")))
-    times = (schedule(targets, block_words, ceil(1.5 * total / block_words))
-             .groupBy("place", "block").agg(F.count(F.lit(1)).alias("times")))
+                    "block_words"))
+    times = schedule(targets).groupBy("place", "block").agg(F.count(F.lit(1)).alias("times"))
     return rows, targets, times
 
 
