@@ -100,6 +100,29 @@ def test_licences_are_found_by_paragraph(spark):
     assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(100, 2, "MIT"), (101, 0, "Apache-2.0")}
 
 
+def test_wrapped_licence_headers_are_found(spark):
+    headers = {
+        "GPL": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+        "MPL-2.0": """ * This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+        "MIT": """# Permission is hereby granted, free of charge,
+# to any person obtaining a copy
+# of this software and associated documentation files""",
+        "BSD": """// Redistribution and use in source and
+// binary forms, with or without
+// modification, are permitted provided that""",
+        "CC-BY-SA": "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.",
+    }
+    rows = [(i, prose(i, 30) + "\n" + prose(i + 99, 20)) for i in range(60)]
+    rows += [(100 + i, f"{prose(i, 9)}\n\n{text}\n\n{prose(i, 9)}") for i, text in enumerate(headers.values())]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(100 + i, 2, f) for i, f in enumerate(headers)]
+
+
 def test_chunks_survive_insertions(docs):
     a = prose(11, 400).encode()
     b = a[:500] + b"inserted" + a[500:]

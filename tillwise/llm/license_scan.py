@@ -4,8 +4,10 @@ A multinomial logistic regression on hashed word n-grams is trained on wordings
 of licence notices and on ordinary paragraphs of the corpus.  How sure it must be
 is calibrated on ordinary paragraphs that it has not seen: below that it answers
 ``unknown``.  A prediction counts only if the paragraph also holds most of the
-word pairs of one of the family's wordings.  All steps are DataFrame operations
-and Spark ML.
+word pairs of one of the family's wordings.  Notices are often wrapped, so runs
+of neighbouring lines are read as paragraphs too, and of those that overlap the
+one nearest to a wording is reported.  All steps are DataFrame operations and
+Spark ML.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ ORDINARY = 1000
 #: Share of a wording's word pairs that a notice must hold.
 COMMON = 0.6
 FEATURES = 1 << 13
+#: Most lines that a notice is wrapped over, and the characters of each that are read with its neighbours.
+WRAPPED, NEAR = 6, 400
 
 
 def words(paragraph: Column) -> Column:
@@ -58,6 +62,45 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             .where(F.col("paragraph").rlike(r"\S")))
 
 
+def runs_of_lines(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, paragraph_no, n_lines, paragraph``: lines, alone and with those after them, that hold a mark.
+
+    A run ends before a line without letters and digits, such as a blank one.
+    """
+    lines = F.split("text", r"\r?\n")
+    ahead = (docs.where(F.col("text").rlike(MARKS)).withColumn("row", F.monotonically_increasing_id())
+             .select("row", "doc_id", F.posexplode(F.transform(lines, lambda _, i: F.slice(lines, i + 1, WRAPPED)))
+                     .alias("paragraph_no", "ahead"))
+             .where(F.exists("ahead", lambda line: line.rlike(MARKS)))
+             .withColumn("gap", F.array_position(F.transform("ahead", lambda line: line.rlike(r"[\p{L}\p{N}]")), False))
+             .withColumn("most", F.when(F.col("gap") > 0, F.col("gap") - 1).otherwise(F.size("ahead")).cast("int"))
+             .where("most > 0"))
+    first, later = F.get("ahead", F.lit(0)), F.transform("ahead", lambda line: F.substring(line, 1, NEAR))
+    run = F.transform(F.sequence(F.lit(1), F.col("most")), lambda n: F.struct(n.alias("n_lines"), F.when(n == 1, first).otherwise(
+        F.concat_ws("\n", F.right(first, F.lit(NEAR)), F.array_join(F.slice(later, F.lit(2), n - 1), "\n"))).alias("paragraph")))
+    return ahead.select("row", "doc_id", "paragraph_no", F.inline(run)).where(F.col("paragraph").rlike(MARKS))
+
+
+def nearest(found: DataFrame) -> DataFrame:
+    """Of notices whose lines overlap, the one with the largest ``common``, then the shortest.
+
+    Notices of two families may share a line where one ends and the other begins.
+    """
+    notice = F.struct((-F.col("common")).alias("order"), "n_lines", "paragraph_no",
+                      (F.col("paragraph_no") + F.col("n_lines")).alias("end"), "family", "probability", "common")
+
+    def clash(a: Column, b: Column) -> Column:
+        overlap = (a["paragraph_no"] < b["end"]) & (b["paragraph_no"] < a["end"])
+        inside = (a["paragraph_no"] <= b["paragraph_no"]) & (b["end"] <= a["end"])
+        around = (b["paragraph_no"] <= a["paragraph_no"]) & (a["end"] <= b["end"])
+        return overlap & (inside | around | (a["family"] == b["family"]))
+
+    rows = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(notice)).alias("all"))
+    kept = F.aggregate("all", F.slice("all", 1, 0), lambda kept, new: F.when(
+        F.exists(kept, lambda old: clash(old, new)), kept).otherwise(F.concat(kept, F.array(new))))
+    return rows.select("doc_id", F.inline(kept)).select("doc_id", "paragraph_no", "family", "probability", "common")
+
+
 def with_features(rows: DataFrame) -> DataFrame:
     """Add ``words`` and sparse counts of single words and word pairs."""
     rows = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows.withColumn("words", words(F.col("paragraph"))))
@@ -72,8 +115,10 @@ def wordings(spark: SparkSession) -> DataFrame:
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and how probable a family must be to be named."""
     spark = docs.sparkSession
+    # Lines next to a mark may be the rest of a wrapped notice.
+    unmarked = docs.select("doc_id", F.explode(F.split("text", r"\n\s*?\n")).alias("text")).where(~F.col("text").rlike(MARKS))
     ordinary = cut_lineage(
-        paragraphs(docs).where(~F.col("paragraph").rlike(MARKS)).select(
+        paragraphs(unmarked).select(
             F.substring("paragraph", 1, 2000).alias("paragraph")).withColumn("order", F.xxhash64("paragraph"))
         .dropDuplicates(["order"]).orderBy("order").limit(2 * ORDINARY)).withColumn("held", F.col("order") % 2 == 0)
     families = F.array(*map(F.lit, [*WORDINGS, UNKNOWN]))
@@ -94,6 +139,7 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph_no, family, probability, common`` for each licence notice in ``docs``.
 
+    ``paragraph_no`` is the line, from 0, on which the notice begins.
     ``common`` is the largest share of a wording's word pairs that the paragraph
     holds; notices that resemble no wording of the predicted family are left
     out.  Null and blank texts have no notices; repeated rows each report theirs;
@@ -102,7 +148,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     model, least = train(docs)
     chances = vector_to_array("probability")
     names = F.array(*map(F.lit, WORDINGS))
-    found = (model.transform(with_features(paragraphs(docs).where(F.col("paragraph").rlike(MARKS))))
+    found = (model.transform(with_features(runs_of_lines(docs)))
              .withColumn("probability", F.slice(chances, 1, len(WORDINGS)))
              .withColumn("family", F.element_at(names, F.array_position("probability", F.array_max("probability")).cast("int")))
              .withColumn("probability", F.array_max("probability")).where(F.col("probability") >= least))
@@ -110,5 +156,5 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         wordings(docs.sparkSession).withColumn("words", words(F.col("paragraph")))).groupBy("family").agg(
             F.collect_list("own").alias("own"))
     shares = F.transform("own", lambda pairs: F.size(F.array_intersect(pairs, F.col("pairs"))) / F.size(F.array_distinct(pairs)))
-    return (found.join(F.broadcast(texts), "family").withColumn("common", F.array_max(shares))
-            .where(F.col("common") >= COMMON).select("doc_id", "paragraph_no", "family", "probability", "common"))
+    return nearest(found.join(F.broadcast(texts), "family").withColumn("common", F.array_max(shares))
+                   .where(F.col("common") >= COMMON))
