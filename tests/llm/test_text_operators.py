@@ -134,6 +134,19 @@ def test_chunks_survive_insertions(docs):
     assert all(r.text is None or len(r.text.encode()) == r.n_bytes - r.n_removed for r in rows.values())
 
 
+def test_every_shared_passage_of_over_50_words_is_cut():
+    rng = random.Random(51)
+
+    def text(n: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n))
+
+    for _ in range(2000):
+        passage = text(51)
+        first, later = (f"{text(rng.randint(1, 60))} {passage} {text(rng.randint(1, 60))}" for _ in range(2))
+        left, size, removed, *_ = chunk_dedup.without_runs(later, {*chunk_dedup.chunks(first.encode())[1]})
+        assert len(passage) - 95 <= removed <= len(passage) + 2
+
+
 def test_token_counts_and_codec_match_the_tokenizers_library(docs, tokenizer):
     library = pytest.importorskip("tokenizers").Tokenizer.from_str(tokenizer)
     wanted = collections.Counter()

@@ -1,10 +1,12 @@
 """Removing repeated substrings by content-defined chunks.
 
 A gear hash rolls over the bytes: each step shifts the hash by one bit and adds
-a random number for the next byte, so it depends on the last 32 bytes only.  A
-chunk ends where the hash falls below a limit.  Text that is inserted or deleted
-therefore only changes the chunks next to it, and the same passage gives the same
-chunks in every document.  A chunk belongs to the first document that holds it;
+a random number for the next byte, and stops after 16 steps, so it depends on the
+last 16 bytes only.  Chunks end at the smallest hash of each 40 places in a row.
+Text that is inserted or deleted therefore only changes the chunks next to it, and
+the same passage gives the same chunks in every document, but for 15 bytes and at
+most 40 more at its start and 40 at its end: any passage of 175 bytes has a run of
+80 that matches.  A chunk belongs to the first document that holds it;
 later copies are removed where they make up a long enough run, so that common
 phrases stay.
 """
@@ -20,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Mean, least and most bytes of a chunk.
-MEAN, LEAST, MOST = 40, 16, 160
+#: Bytes that a hash depends on, and the most bytes of a chunk; the mean is about half of that.
+REACH, MOST = 16, 40
 #: Bytes that a run of repeated chunks must have to be removed.
-RUN = 120
+RUN = 80
 GEAR = np.random.default_rng(71).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -32,17 +34,18 @@ def chunk_ends(data: bytes) -> list[int]:
     if not data:
         return []
     rolled, size = GEAR[np.frombuffer(data, np.uint8)], 1
-    while size < 32:  # the sum of 2, 4, ... 32 shifted gear numbers
+    while size < REACH:  # the sum of 2, 4, ... 16 shifted gear numbers
         rolled[size:] = rolled[size:] + (rolled[:-size] << np.uint32(size))
         size *= 2
-    ends, last = [], 0
-    for cut in (*(np.flatnonzero(rolled < 2**32 // MEAN) + 1).tolist(), len(data)):
-        while cut - last > MOST:
-            last += MOST
-            ends.append(last)
-        if cut - last >= LEAST or cut == len(data) > last:
-            last = cut
-            ends.append(last)
+    # By hash, then by place; the least of each window.
+    least, size = (rolled.astype(np.uint64) << np.uint64(32)) | np.arange(len(data), dtype=np.uint64), 1
+    while size < MOST <= len(data):
+        step = min(size, MOST - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    ends = (np.unique(least & np.uint64(2**32 - 1)).astype(np.int64) + 1).tolist() if len(data) >= MOST else []
+    if not ends or ends[-1] < len(data):
+        ends.append(len(data))
     return ends
 
 
@@ -60,7 +63,7 @@ def owner(doc_id: Column, text: Column) -> Column:
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_bytes, n_removed, n_chunks, n_repeated`` for every row of ``docs``.
 
-    ``text`` is what is left after removing runs of at least 120 bytes of chunks
+    ``text`` is what is left after removing runs of at least 80 bytes of chunks
     that the document with the smallest ``doc_id`` holding them keeps (within one
     document, the first place).  Runs are narrowed to whole characters.  Null
     texts stay null; rows that share a ``doc_id`` count as one document.  Extra
