@@ -222,6 +222,21 @@ def test_repeated_passages_match_counting(docs, nothing, crowd, monkeypatch):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_anchors_of_very_long_texts(monkeypatch):
+    text = np.random.default_rng(4).bytes(2**26 + 50_000)
+    tail = len(text) - 20_000
+    (at, gram, zone), = repeated_passages.anchors([text])
+    (tail_at, tail_gram, tail_zone), = repeated_passages.anchors([text[tail:]])
+    ours, theirs = at >= tail + 200, tail_at >= 200
+    assert (at[ours] - tail).tolist() == tail_at[theirs].tolist()
+    assert gram[ours].tolist() == tail_gram[theirs].tolist() and zone[ours].tolist() == tail_zone[theirs].tolist()
+    # Sections make no difference, wherever the text ends.
+    texts = [text[:n] for n in (*range(990, 1010), *range(1650, 1680), 5000)] + [b"na " * 900]
+    whole = [[x.tolist() for x in a] for a in repeated_passages.anchors(texts)]
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 1000)
+    assert [[x.tolist() for x in a] for a in repeated_passages.anchors(texts)] == whole
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(8)
     after = ["".join(rng.choices("ab", k=rng.randint(1, 9))).encode() * 20 for _ in range(300)]

@@ -81,8 +81,31 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 def anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """For each text: its anchors' places, gram hashes and zone hashes.
 
-    Texts shorter than a window have none.
+    Texts shorter than a window have none.  Texts longer than a block are hashed
+    in sections, which overlap so that each zone lies within one.
     """
+    found = block_anchors([t for t in texts if len(t) <= BLOCK_BYTES])
+    for text in texts:
+        yield next(found) if len(text) <= BLOCK_BYTES else section_anchors(text)
+
+
+def section_anchors(text: bytes) -> tuple[np.ndarray, ...]:
+    """The anchors of one long text."""
+    zone, parts = 2 * MARGIN + GRAM, []
+    for start in range(0, len(text) - zone, BLOCK_BYTES - zone):
+        section = text[start:start + BLOCK_BYTES]
+        at, gram, hashed = next(block_anchors([section]))
+        # Zones that the section cuts off are whole in the next or the last one.
+        whole = (((at >= MARGIN) | (start == 0))
+                 & ((at + GRAM + MARGIN <= len(section)) | (start + len(section) == len(text))))
+        parts.append((at[whole] + start, gram[whole], hashed[whole]))
+    at, gram, hashed = map(np.concatenate, zip(*parts))
+    at, first = np.unique(at, return_index=True)
+    return at, gram[first], hashed[first]
+
+
+def block_anchors(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """:func:`anchors` of texts that together have fewer than 2**26 bytes, gaps included."""
     long = [t for t in texts if len(t) >= SPAN]
     if long:
         # Margins of zeros keep zones at the ends of texts in range.
