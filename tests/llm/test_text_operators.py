@@ -123,6 +123,19 @@ def test_wrapped_licence_headers_are_found(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(100 + i, 2, f) for i, f in enumerate(headers)]
 
 
+def test_other_licences_are_unknown(spark):
+    texts = ["This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
+             "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+             "License as published by the Free Software Foundation.",
+             "This tool is released under the terms of the Harbour Community License.",
+             "This program is free software: you can redistribute it under the terms of the GNU General Public License.",
+             "Without permission, nobody may enter; a driving licence is no permission."]
+    rows = [(i, prose(i, 30)) for i in range(60)] + [(100 + i, t) for i, t in enumerate(texts)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [
+        (100, 0, "unknown"), (101, 0, "unknown"), (102, 0, "unknown"), (103, 0, "GPL")]
+
+
 def test_chunks_survive_insertions(docs):
     a = prose(11, 400).encode()
     b = a[:500] + b"inserted" + a[500:]

@@ -41,6 +41,26 @@ WORDINGS = {
                 "Released under the Mozilla Public License 2.0"],
 }
 UNKNOWN = "unknown"
+#: Notices of licences outside the families, which count as unknown.
+OTHERS = [
+    "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License",
+    "This work is licensed under the GNU Lesser General Public License, version 3",
+    "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License",
+    "This work is licensed under the GNU Affero General Public License, version 3",
+    "This work is licensed under the GNU Free Documentation License, version 1.3",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Distributed under the Boost Software License, Version 1.0", "Licensed under the European Union Public Licence",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "Licensed under CC BY-ND 4.0", "Licensed under CC BY-NC-SA 4.0", "Licensed under CC BY-NC-ND 4.0",
+]
+#: What puts a work under a licence with a name, in words joined by blanks.
+GRANT = (r"\b(licen[cs]ed|released|distributed|published|available|redistribute)( \S+){0,8}? under (the |an? )?"
+         r"(terms (and conditions )?of (the |an? )?)?(?!(licen[cs]e|terms|the|this|that|an?)\b)\S+( \S+){0,6}? licen[cs]e\b")
 #: A word that every wording has at least one of; other paragraphs can't match a wording.
 MARKS = r"(?i)\b(licen[cs]ed?|redistribut\w*|permission)\b"
 #: Ordinary paragraphs to learn from and, as many again, to calibrate on.
@@ -84,7 +104,8 @@ def runs_of_lines(docs: DataFrame) -> DataFrame:
 def nearest(found: DataFrame) -> DataFrame:
     """Of notices whose lines overlap, the one with the largest ``common``, then the shortest.
 
-    Notices of two families may share a line where one ends and the other begins.
+    Notices of two families may share a line where one ends and the other begins;
+    an unknown one shares none with a nearer one.
     """
     notice = F.struct((-F.col("common")).alias("order"), "n_lines", "paragraph_no",
                       (F.col("paragraph_no") + F.col("n_lines")).alias("end"), "family", "probability", "common")
@@ -93,7 +114,7 @@ def nearest(found: DataFrame) -> DataFrame:
         overlap = (a["paragraph_no"] < b["end"]) & (b["paragraph_no"] < a["end"])
         inside = (a["paragraph_no"] <= b["paragraph_no"]) & (b["end"] <= a["end"])
         around = (b["paragraph_no"] <= a["paragraph_no"]) & (a["end"] <= b["end"])
-        return overlap & (inside | around | (a["family"] == b["family"]))
+        return overlap & (inside | around | (a["family"] == b["family"]) | (b["family"] == UNKNOWN))
 
     rows = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(notice)).alias("all"))
     kept = F.aggregate("all", F.slice("all", 1, 0), lambda kept, new: F.when(
@@ -109,7 +130,19 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def wordings(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(f, w) for f, all_ in WORDINGS.items() for w in all_], "family string, paragraph string")
+    return spark.createDataFrame([(f, w) for f, all_ in {**WORDINGS, UNKNOWN: OTHERS}.items() for w in all_],
+                                 "family string, paragraph string")
+
+
+def with_shares(rows: DataFrame) -> DataFrame:
+    """Add ``shares``: for each family in order, then others, the largest share of a wording's word pairs in ``pairs``."""
+    own = NGram(n=2, inputCol="words", outputCol="own").transform(
+        wordings(rows.sparkSession).withColumn("words", words(F.col("paragraph")))).groupBy("family").agg(
+            F.collect_list("own").alias("own"))
+    place = F.array_position(F.array(*map(F.lit, [*WORDINGS, UNKNOWN])), F.col("family"))
+    own = own.agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), "own")))["own"].alias("own"))
+    return rows.crossJoin(F.broadcast(own)).withColumn("shares", F.transform("own", lambda family: F.array_max(F.transform(
+        family, lambda pairs: F.size(F.array_intersect(pairs, F.col("pairs"))) / F.size(F.array_distinct(pairs)))))).drop("own")
 
 
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
@@ -117,22 +150,28 @@ def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     spark = docs.sparkSession
     # Lines next to a mark may be the rest of a wrapped notice.
     unmarked = docs.select("doc_id", F.explode(F.split("text", r"\n\s*?\n")).alias("text")).where(~F.col("text").rlike(MARKS))
-    ordinary = cut_lineage(
-        paragraphs(unmarked).select(
-            F.substring("paragraph", 1, 2000).alias("paragraph")).withColumn("order", F.xxhash64("paragraph"))
-        .dropDuplicates(["order"]).orderBy("order").limit(2 * ORDINARY)).withColumn("held", F.col("order") % 2 == 0)
+    marked = paragraphs(docs.where(F.col("text").rlike(MARKS))).where(F.col("paragraph").rlike(MARKS))
+
+    def some(rows: DataFrame) -> DataFrame:
+        return (rows.select(F.substring("paragraph", 1, 2000).alias("paragraph")).withColumn("order", F.xxhash64("paragraph"))
+                .dropDuplicates(["order"]).orderBy("order").limit(2 * ORDINARY))
+
+    # Lines with a mark are ordinary if they hold little of any notice; more may be a part of a wrapped one.
+    apart = with_shares(with_features(some(marked))).where(F.array_max("shares") < COMMON / 2).select("paragraph", "order")
+    ordinary = cut_lineage(some(paragraphs(unmarked)).unionByName(apart)).withColumn("held", F.col("order") % 2 == 0)
     families = F.array(*map(F.lit, [*WORDINGS, UNKNOWN]))
     # Notices stand within sentences and with other words around them.
     around = F.explode(F.array(*(F.concat(F.lit(a), "paragraph", F.lit(b)) for a, b in (
         ("", "."), ("", ". All rights reserved."), ("Copyright the authors. ", "."), ("Note: ", ", see the file.")))))
-    known = wordings(spark).select("family", around.alias("paragraph"))
-    sample = known.unionByName(ordinary.where("not held").select(F.lit(UNKNOWN).alias("family"), "paragraph"))
+    known = wordings(spark).select("family", around.alias("paragraph"), F.lit(10.0).alias("weight"))
+    sample = known.unionByName(ordinary.where("not held").select(
+        F.lit(UNKNOWN).alias("family"), "paragraph", F.lit(1.0).alias("weight")))
     sample = with_features(sample).withColumn("label", (F.array_position(families, F.col("family")) - 1).cast("double"))
-    weight = F.when(F.col("family") == UNKNOWN, 1.0).otherwise(10.0)
-    model = LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial", weightCol="weight").fit(
-        sample.withColumn("weight", weight))
+    model = LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial", weightCol="weight").fit(sample)
     best = F.array_max(F.slice(vector_to_array("probability"), 1, len(WORDINGS)))
-    seen = model.transform(with_features(ordinary.where("held"))).agg(F.max(best)).first()[0]
+    others = wordings(spark).where(F.col("family") == UNKNOWN).select(F.concat(F.lit("Notice. "), "paragraph").alias("paragraph"))
+    held = ordinary.where("held").select("paragraph").unionByName(others)
+    seen = model.transform(with_features(held)).agg(F.max(best)).first()[0]
     return model, max(0.5, seen or 0.0)
 
 
@@ -141,20 +180,22 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``paragraph_no`` is the line, from 0, on which the notice begins.
     ``common`` is the largest share of a wording's word pairs that the paragraph
-    holds; notices that resemble no wording of the predicted family are left
-    out.  Null and blank texts have no notices; repeated rows each report theirs;
-    extra columns are ignored.
+    holds.  Notices that resemble another licence more than the predicted family,
+    or grant a licence but fit no family, are ``unknown``; their ``common`` refers
+    to the wordings of other licences.  Null and blank texts have no notices;
+    repeated rows each report theirs; extra columns are ignored.
     """
     model, least = train(docs)
     chances = vector_to_array("probability")
     names = F.array(*map(F.lit, WORDINGS))
-    found = (model.transform(with_features(runs_of_lines(docs)))
+    found = (with_shares(model.transform(with_features(runs_of_lines(docs))))
+             .withColumn("others", F.element_at("shares", -1)).withColumn("unlisted", F.element_at(chances, -1))
              .withColumn("probability", F.slice(chances, 1, len(WORDINGS)))
-             .withColumn("family", F.element_at(names, F.array_position("probability", F.array_max("probability")).cast("int")))
-             .withColumn("probability", F.array_max("probability")).where(F.col("probability") >= least))
-    texts = NGram(n=2, inputCol="words", outputCol="own").transform(
-        wordings(docs.sparkSession).withColumn("words", words(F.col("paragraph")))).groupBy("family").agg(
-            F.collect_list("own").alias("own"))
-    shares = F.transform("own", lambda pairs: F.size(F.array_intersect(pairs, F.col("pairs"))) / F.size(F.array_distinct(pairs)))
-    return nearest(found.join(F.broadcast(texts), "family").withColumn("common", F.array_max(shares))
-                   .where(F.col("common") >= COMMON))
+             .withColumn("place", F.array_position("probability", F.array_max("probability")).cast("int"))
+             .withColumn("probability", F.array_max("probability")).withColumn("common", F.element_at("shares", F.col("place")))
+             .withColumn("fits", (F.col("probability") >= least) & (F.col("common") >= COMMON) & (F.col("common") >= F.col("others")))
+             .where(F.col("fits") | (F.col("others") >= COMMON) | F.array_join("words", " ").rlike(GRANT)))
+    return nearest(found.select(
+        "row", "doc_id", "paragraph_no", "n_lines", F.when(F.col("fits"), F.element_at(names, F.col("place"))).otherwise(UNKNOWN)
+        .alias("family"), *(F.when(F.col("fits"), F.col(a)).otherwise(F.col(b)).alias(a)
+                            for a, b in (("probability", "unlisted"), ("common", "others")))))
