@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (bpe_codec, chunk_dedup, embedding_duplicates, language_id, license_scan, near_duplicates,
-                          quality_rules, repeated_passages, source_mix)
+                          quality_rules, repeated_passages, source_mix, target_sampling, toxicity, vector_codes)
 from tillwise.llm import token_counts as counts
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,3 +84,21 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     return bpe_codec.round_trip_digests(table(spark, tables_dir, "documents"), tokenizer_text())
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the held-out fifth of the labels."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    model = toxicity.learn(docs, labels.where(~toxicity.is_held_out(F.col("doc_id"))))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what each code loses."""
+    return vector_codes.compress(table(spark, tables_dir, "embeddings"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that a sample of texts like the benchmark's takes, with the scores of all."""
+    return target_sampling.draw_like_target(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
