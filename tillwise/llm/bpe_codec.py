@@ -113,7 +113,7 @@ class Encoder(dict):
             self.clear()
         split = [[section if i % 2 else vocab.words(section) for i, section in enumerate(vocab.sections(text))]
                  for text in texts]
-        self.learn({*chain.from_iterable(parts for sections in split for parts in sections[::2])} - self.keys())
+        self.learn({part for sections in split for part in chain.from_iterable(sections[::2]) if part not in self})
         for sections in split:
             yield b"".join(vocab.special[part].to_bytes(4, "little") if i % 2
                            else b"".join(map(self.__getitem__, part)) for i, part in enumerate(sections))

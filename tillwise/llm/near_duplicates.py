@@ -39,7 +39,8 @@ SHINGLE = 5
 BANDS, MISSED = 40, 1e-5
 #: Shingles that a block of a group holds, about; bounds the memory of a task.
 BLOCK_SHINGLES = 400_000
-KEPT_WORDS = 1_000_000
+#: Words whose hashes a task remembers.
+KEPT_WORDS = 200_000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +53,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """word -> 64-bit hash, kept per Python worker."""
+    """word -> 64-bit hash, for the length of a task."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= KEPT_WORDS:
@@ -61,10 +62,7 @@ class WordHashes(dict):
         return value
 
 
-_words = WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct five-word shingles, A-Z taken as a-z.
 
     A text of fewer words is one shingle; without words there is none.
@@ -72,7 +70,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()  # ASCII case and white space only
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE, len(words))
     out = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
@@ -108,10 +106,11 @@ def sketch_documents(docs: DataFrame, in_band: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, copy_key, bands`` for every row; equal sets have equal copy keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sets = [shingles(t.as_py()) for t in part.column(1)]
+                sets = [shingles(t.as_py(), known) for t in part.column(1)]
                 rows = sketches(sets, BANDS * in_band).reshape(-1, BANDS, in_band)
                 keys = np.full(rows.shape[:2], 0, np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for k in range(in_band):
@@ -131,11 +130,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, shingles``: the sets as packed 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([shingles(t.as_py()).tobytes() for t in part.column(1)], pa.binary())],
+                    [part.column(0), pa.array([shingles(t.as_py(), known).tobytes() for t in part.column(1)], pa.binary())],
                     ["doc_id", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")

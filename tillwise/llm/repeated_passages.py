@@ -40,7 +40,7 @@ from tillwise.session import cut_lineage
 SPAN, GRAM = 200, 64
 MARGIN = SPAN - GRAM
 #: Bytes of text hashed at a time, and zones compared at a time.
-BLOCK_BYTES, BLOCK_ZONES = 4_000_000, 8_000
+BLOCK_BYTES, BLOCK_ZONES = 500_000, 8_000
 #: Zones of one anchor that a task may sort; the windows of more are counted across all tasks.
 CROWD = 20_000
 

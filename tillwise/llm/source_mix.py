@@ -162,4 +162,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
               .agg(F.max("times").cast("int").alias("_times")))
     found = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_key"])
                       & docs["source"].eqNullSafe(copies["_source"]))
-    return found.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(1), copies["_times"]))).drop("col")
+    each = F.explode(F.array_repeat(F.lit(1), copies["_times"])).alias("_copy")
+    return found.select(*(docs[c] for c in docs.columns), each).drop("_copy")
