@@ -1,75 +1,46 @@
 """The second product catalogue: a CSV with a header row whose column types are
 inferred from the data.
 
-Column names come from the header line (the file's first line).  Types are
-inferred the way Spark's CSV reader infers them, in one distributed pass: each
-column gets the narrowest of ``int``, ``bigint``, ``double``, ``date``,
-``timestamp``, ``boolean`` that every non-empty value parses as, else
-``string``.  Rows with a different number of fields than the header are
-quarantined instead of shifting values into the wrong columns.
+Column names come from the header line (the file's first line).  Lines with
+another number of fields are put in quarantine first, so that shifted values
+can't spoil a column's type.  The rest is written as text to a shared folder and
+read by Spark's CSV reader, which infers the types from all lines.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.landing import (DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, LINE_COLUMNS,
-                                      TIMESTAMP_PATTERN, feed_lines, quoted_fields, unquote)
-
-# Candidate types, narrowest first, with the test a text value must pass.
-CANDIDATE_TYPES = (
-    ("int", lambda v: v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()),
-    ("bigint", lambda v: v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()),
-    ("double", lambda v: v.rlike(DECIMAL_PATTERN) & v.try_cast("double").isNotNull()),
-    ("date", lambda v: v.rlike(DATE_PATTERN) & v.try_cast("date").isNotNull()),
-    ("timestamp", lambda v: v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull()),
-    ("boolean", lambda v: F.lower(v).isin("true", "false")),
-)
-
-
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_COLUMNS, F.transform(quoted_fields(F.col("line")), unquote).alias("fields"))
+from tillwise.session import shared_dir
+from tillwise.sources.csv_files import read_inferred_csv
+from tillwise.sources.landing import LINE_COLUMNS, MALFORMED, csv_fields, feed_lines
 
 
-def catalog_header(catalog_lines: DataFrame) -> tuple[int, list[str]]:
-    """Line number and column names of the catalogue's header (its first line)."""
-    first = (_split(catalog_lines).orderBy("line_no").select("line_no", "fields").first())
-    if first is None:
-        return 0, []
-    return first["line_no"], [f.strip() for f in first["fields"]]
-
-
-def infer_types(rows: DataFrame, names: list[str]) -> dict[str, str]:
-    """Narrowest type per column that every non-empty value parses as (one aggregate pass)."""
-    aggs = []
-    for i, name in enumerate(names):
-        v = F.get(F.col("fields"), i)
-        present = v.isNotNull() & (v != "")
-        for t, test in CANDIDATE_TYPES:
-            aggs.append(F.bool_and(F.when(present, test(v)).otherwise(F.lit(True))).alias(f"{i}_{t}"))
-    verdict = rows.agg(*aggs).first()
-    types = {}
-    for i, name in enumerate(names):
-        chosen = "string"
-        for t, _ in CANDIDATE_TYPES:
-            if verdict[f"{i}_{t}"] is not False:
-                chosen = t
-                break
-        types[name] = chosen
-    return types
+def catalog_header(catalog_lines: DataFrame) -> str | None:
+    """The catalogue's header: the first line of its first file."""
+    first = catalog_lines.orderBy("line_no", "file_name").select("line").first()
+    return first and first["line"]
 
 
 def load_product_catalog(landed_lines: DataFrame, feed: str = "catalog") -> tuple[DataFrame, DataFrame]:
-    """The typed catalogue rows and the quarantined lines (wrong field count)."""
+    """The typed catalogue rows and the quarantined lines (wrong field count).
+
+    A header that is repeated, as in a second file, is left out.  Without any
+    line there are no columns.
+    """
+    spark = landed_lines.sparkSession
     lines = feed_lines(landed_lines, feed)
-    header_no, names = catalog_header(lines)
-    body = _split(lines).where(F.col("line_no") > F.lit(header_no))
-    good = body.where(F.size("fields") == len(names))
-    bad = body.where(F.size("fields") != len(names)).select(*LINE_COLUMNS, F.lit("field_count").alias("reason"))
-    types = infer_types(good, names)
-    typed = good.select(*[
-        F.when(F.get(F.col("fields"), i) != "", F.get(F.col("fields"), i).try_cast(
-            "timestamp_ntz" if types[n] == "timestamp" else types[n])).alias(n)
-        for i, n in enumerate(names)])
-    return typed, bad
+    header = catalog_header(lines)
+    if header is None:
+        return spark.createDataFrame([], ""), lines.select(*LINE_COLUMNS, F.lit("field_count").alias("reason"))
+    names = [name.strip() for name in next(csv.reader([header]))]
+    places = [f"field{i}" for i in range(len(names))]
+    malformed = csv_fields(F.col("line"), places)[MALFORMED].isNotNull()
+    body = lines.where(F.col("line") != header)
+    folder = shared_dir(spark, "catalog-lines")
+    body.where(~malformed).select("line").write.text(folder)
+    bad = body.where(malformed).select(*LINE_COLUMNS, F.lit("field_count").alias("reason"))
+    return read_inferred_csv(spark, folder, names), bad

@@ -56,9 +56,15 @@ def read_layout(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     return read_declared_csv(spark, path, layout.schema, quote=quote, **opts)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row: names from the header, types inferred by Spark."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+def read_inferred_csv(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """CSV with types inferred by Spark and names from the header row, or from ``names`` if the files have none."""
+    rows = (spark.read.option("header", "true" if names is None else "false").option("inferSchema", "true")
+            .option("escape", '"').csv(path))
+    if names is None:
+        return rows
+    if not rows.columns:  # files without any line
+        return spark.createDataFrame([], ", ".join(f"`{name}` string" for name in names))
+    return rows.toDF(*names)
 
 
 def land_csv_tables(spark: SparkSession, csv_root: str, out_root: str,
