@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 T = dt.datetime
 
 SCHEMAS = {
+    "state_regions": "state string, region string",
     "departments": "department_id bigint, department_name string",
     "categories": "category_id bigint, department_id bigint, category_name string",
     "products": "product_id bigint, category_id bigint, description string, price double, image_url string",
@@ -28,6 +29,7 @@ SCHEMAS = {
 }
 
 ROWS = {
+    "state_regions": [("CA", "West"), ("TX", None), ("ZZ", "Nowhere")],
     "departments": [(1, "Water"), (2, "Court"), (8, "Empty department")],
     "categories": [
         (10, 1, "Swim"), (11, 1, "Surf "), (12, 2, "surf"), (13, None, "No department"),

@@ -141,7 +141,7 @@ def test_validation_writes_quarantine_and_clean_rows(spark, shop_dir):
     got = {(r.order_id, r.reason) for r in jobs.validate_order_headers(spark, shop_dir).collect()}
     assert got == {(2, "late_load"), (4, "missing_ts"), (5, "missing_customer"), (5, "bad_status"),
                    (6, "unknown_customer")}
-    out = table_dir(spark, "order_headers_checked")
+    out = table_dir(spark, "order_headers_checked", f"{shop_dir}/order_headers.parquet")
     quarantine = {r.order_id: r.reasons for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantine[5] == ["missing_customer", "bad_status"]   # in rule order
     assert {r.order_id for r in spark.read.parquet(f"{out}/clean").collect()} == {1, 3, 7}

@@ -15,16 +15,25 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, graph, itemsets, joins
 from tillwise.operators.keys import rows_with_keys
-from tillwise.plans import customers, incremental, models, orders, products, quality, revenue, summaries
+from tillwise.plans import customers, incremental, models, nightly, orders, products, quality, revenue, summaries, timelines
 from tillwise.session import cut_lineage, shared_dir, table_dir
 from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
 from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
 from tillwise.streaming import landed, status
 
 
-def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def _kept(spark: SparkSession, base_dir: str, name: str, source: str) -> str:
+    """The lasting folder of what a job keeps for the stored table ``source``."""
+    return table_dir(spark, name, table_path(base_dir, source))
+
+
+def _sales_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ...]:
     t = ShopTables(spark, base_dir)
-    return joins.sales_fact(t.order_headers, t.order_items, t.products, t.categories)
+    return t.order_headers, t.order_items, t.products, t.categories
+
+
+def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return joins.sales_fact(*_sales_tables(spark, base_dir))
 
 
 # --- the sales model and its shared views ---------------------------------
@@ -44,7 +53,7 @@ def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product summary, published as global view ``product``."""
-    summaries.publish_views({"product": summaries.product_summary(_fact(spark, base_dir))})
+    summaries.publish_views({"product": summaries.product_summary_of_tables(*_sales_tables(spark, base_dir))})
     return summaries.read_view(spark, "product")
 
 
@@ -152,6 +161,12 @@ def revenue_by_state(spark, base_dir):
     return revenue.revenue_by_state(_fact(spark, base_dir), ShopTables(spark, base_dir).customers)
 
 
+def revenue_by_region(spark, base_dir):
+    """Revenue, distinct orders and customers per sales region, the level above states."""
+    t = ShopTables(spark, base_dir)
+    return revenue.revenue_by_region(_fact(spark, base_dir), t.customers, t.state_regions)
+
+
 # --- customers ---------------------------------------------------------------
 
 def loyal_customers(spark, base_dir):
@@ -193,17 +208,17 @@ def customer_purchase_gaps(spark, base_dir):
 
 def least_sold_products(spark, base_dir):
     """Sold products by revenue, lowest first."""
-    return products.least_sold_products(summaries.product_summary(_fact(spark, base_dir)))
+    return products.least_sold_products(summaries.product_summary_of_tables(*_sales_tables(spark, base_dir)))
 
 
 def top_products_per_category(spark, base_dir):
     """The three highest-revenue products of each category, ties kept."""
-    return products.top_products_per_category(summaries.product_summary(_fact(spark, base_dir)))
+    return products.top_products_per_category(summaries.product_summary_of_tables(*_sales_tables(spark, base_dir)))
 
 
 def cancel_rate_by_product(spark, base_dir):
     """Share of each product's lines in cancelled or returned orders, and revenue lost."""
-    return products.cancel_rate_by_product(_fact(spark, base_dir))
+    return products.cancel_rate_by_product(*_sales_tables(spark, base_dir))
 
 
 def unsold_products(spark, base_dir):
@@ -230,7 +245,7 @@ def category_pair_affinity(spark, base_dir):
 
 def approx_top_products(spark, base_dir):
     """Products holding at least one percent of all order lines."""
-    return products.approx_top_products(_fact(spark, base_dir))
+    return products.approx_top_products(*_sales_tables(spark, base_dir))
 
 
 # --- orders ------------------------------------------------------------------
@@ -289,11 +304,23 @@ def empty_orders(spark, base_dir):
 def current_order_status(spark, base_dir):
     """Latest status of every order, written as the current-status table (replacing the previous one)."""
     t = ShopTables(spark, base_dir)
-    out = table_dir(spark, "current_order_status")
+    out = _kept(spark, base_dir, "current_order_status", "order_headers")
     orders.current_order_status(t.order_headers, t.order_status_log).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def order_backlog_by_day(spark, base_dir):
+    """Orders still open at the end of each day, per status."""
+    t = ShopTables(spark, base_dir)
+    return timelines.order_backlog_by_day(t.order_headers, t.order_status_log)
+
+
+def order_resolution_time(spark, base_dir):
+    """Hours from placing an order to its final status, per month and status."""
+    t = ShopTables(spark, base_dir)
+    return timelines.order_resolution_time(t.order_headers, t.order_status_log)
+
+
 def cancel_return_reasons(spark, base_dir):
     """Changes and orders per cancelled/returned status and normalised reason."""
     return orders.cancel_return_reasons(ShopTables(spark, base_dir).order_status_log)
@@ -311,8 +338,8 @@ def subtotal_mismatch_lines(spark, base_dir):
 
 # --- data quality ------------------------------------------------------------
 
-def _write_checked(spark, name: str, checked: DataFrame, key: str) -> DataFrame:
-    out = table_dir(spark, name)
+def _write_checked(spark, base_dir: str, name: str, checked: DataFrame, key: str) -> DataFrame:
+    out = _kept(spark, base_dir, f"{name}_checked", name)
     quality.write_checked(checked, key, out)
     return spark.read.parquet(f"{out}/violations")
 
@@ -320,21 +347,21 @@ def _write_checked(spark, name: str, checked: DataFrame, key: str) -> DataFrame:
 def validate_order_headers(spark, base_dir):
     """Broken order rules per order; writes violations, quarantined and clean orders."""
     t = ShopTables(spark, base_dir)
-    return _write_checked(spark, "order_headers_checked", quality.check_order_headers(t.order_headers, t.customers),
-                          "order_id")
+    return _write_checked(spark, base_dir, "order_headers",
+                          quality.check_order_headers(t.order_headers, t.customers), "order_id")
 
 
 def validate_order_items(spark, base_dir):
     """Broken line rules per order line; writes violations, quarantined and clean lines."""
     t = ShopTables(spark, base_dir)
-    return _write_checked(spark, "order_items_checked",
+    return _write_checked(spark, base_dir, "order_items",
                           quality.check_order_items(t.order_items, t.order_headers, t.products), "order_item_id")
 
 
 def validate_products(spark, base_dir):
     """Broken product rules; writes violations, quarantined and clean products."""
     t = ShopTables(spark, base_dir)
-    return _write_checked(spark, "products_checked", quality.check_products(t.products, t.categories), "product_id")
+    return _write_checked(spark, base_dir, "products", quality.check_products(t.products, t.categories), "product_id")
 
 
 def _stored(spark, base_dir) -> dict[str, DataFrame]:
@@ -393,31 +420,32 @@ def _landed(spark, base_dir) -> DataFrame:
 
 def land_orders_csv(spark, base_dir):
     """Landed order lines parsed and quarantined; writes and returns the typed orders."""
-    return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDERS, shared_dir(spark, "landed-orders"))
+    return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDERS,
+                             _kept(spark, base_dir, "landed-orders", "landed_lines"))
 
 
 def land_order_items_csv(spark, base_dir):
     """Landed order-line lines parsed and quarantined; writes and returns typed lines."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.ORDER_ITEMS,
-                             shared_dir(spark, "landed-order-items"))
+                             _kept(spark, base_dir, "landed-order-items", "landed_lines"))
 
 
 def land_products_csv(spark, base_dir):
     """Landed product lines (quoted fields) parsed and quarantined; writes and returns products."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.PRODUCTS,
-                             shared_dir(spark, "landed-products"))
+                             _kept(spark, base_dir, "landed-products", "landed_lines"))
 
 
 def land_categories_csv(spark, base_dir):
     """Landed category lines parsed and quarantined; writes and returns categories."""
     return landing.land_feed(spark, _landed(spark, base_dir), landing.CATEGORIES,
-                             shared_dir(spark, "landed-categories"))
+                             _kept(spark, base_dir, "landed-categories", "landed_lines"))
 
 
 def load_product_catalog_inferred(spark, base_dir):
     """The second catalogue with header names and inferred types."""
     typed, bad = catalog.load_product_catalog(_landed(spark, base_dir))
-    out = shared_dir(spark, "product-catalog")
+    out = _kept(spark, base_dir, "product-catalog", "landed_lines")
     typed.write.mode("overwrite").parquet(f"{out}/typed")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/typed")
@@ -461,14 +489,15 @@ def merge_landed_order_items_into(spark: SparkSession, table_dir: str, landed_li
 def merge_landed_orders(spark, base_dir):
     """Valid landed orders upserted into a range-partitioned orders table."""
     t = ShopTables(spark, base_dir)
-    return merge_landed_orders_into(spark, shared_dir(spark, "orders-table"), t.landed_lines, t.order_headers)
+    return merge_landed_orders_into(spark, _kept(spark, base_dir, "orders-table", "order_headers"), t.landed_lines,
+                                    t.order_headers)
 
 
 def merge_landed_order_items(spark, base_dir):
     """Valid landed order lines upserted into a range-partitioned lines table."""
     t = ShopTables(spark, base_dir)
-    return merge_landed_order_items_into(spark, shared_dir(spark, "order-items-table"), t.landed_lines,
-                                         t.order_items)
+    return merge_landed_order_items_into(spark, _kept(spark, base_dir, "order-items-table", "order_items"),
+                                         t.landed_lines, t.order_items)
 
 
 def _drop_id(drop_lines: DataFrame) -> str:
@@ -538,13 +567,16 @@ def apply_drop_to_customer_summary(spark: SparkSession, orders_dir: str, items_d
 
 def start_customer_summary(spark: SparkSession, root: str, orders_df: DataFrame, items_df: DataFrame,
                            products_df: DataFrame, categories_df: DataFrame) -> tuple[str, str, str]:
-    """Store the order tables and the summary state computed from scratch under ``root``."""
+    """Store the order tables and the summary state computed from scratch under ``root``, unless an earlier run did."""
     orders_dir, items_dir, state_dir = f"{root}/orders", f"{root}/order_items", f"{root}/customer_state"
+    if snapshots.is_complete(spark, f"{root}/started"):
+        return orders_dir, items_dir, state_dir
     ranged.write_ranges(merge.orders_for_table(orders_df), orders_dir, "order_id")
     ranged.write_ranges(merge.order_items_for_table(items_df), items_dir, "order_item_id")
     fact = joins.sales_fact(ranged.read_ranged(spark, orders_dir, merge.ORDER_COLUMNS),
                             ranged.read_ranged(spark, items_dir, merge.ORDER_ITEM_COLUMNS), products_df, categories_df)
     ranged.write_ranges(incremental.summary_state(fact), state_dir, "CustomerID")
+    spark.createDataFrame([(root,)], "path string").write.mode("overwrite").parquet(f"{root}/started")
     return orders_dir, items_dir, state_dir
 
 
@@ -552,7 +584,8 @@ def incremental_customer_summary(spark, base_dir):
     """Customer summary kept current by folding the landed drop into stored state."""
     t = ShopTables(spark, base_dir)
     orders_dir, items_dir, state_dir = start_customer_summary(
-        spark, shared_dir(spark, "customer-summary"), t.order_headers, t.order_items, t.products, t.categories)
+        spark, _kept(spark, base_dir, "customer-summary", "order_headers"), t.order_headers, t.order_items, t.products,
+        t.categories)
     return apply_drop_to_customer_summary(spark, orders_dir, items_dir, state_dir, t.landed_lines, t.products,
                                           t.categories)
 
@@ -560,11 +593,22 @@ def incremental_customer_summary(spark, base_dir):
 def export_sales_fact_partitioned(spark, base_dir):
     """The fact written as Parquet partitioned by year and month, read back."""
     fact = _fact(spark, base_dir)
-    out = shared_dir(spark, "sales-fact-export")
+    out = _kept(spark, base_dir, "sales-fact-export", "order_items")
     export.write_partitioned(fact, out)
     return export.read_partitioned(spark, out, fact.schema)
 
 
+def nightly_sales_load(spark, base_dir):
+    """All landed files merged into the kept tables, and the sales fact and views rebuilt, in one commit."""
+    return nightly.nightly_load(spark, _kept(spark, base_dir, "nightly", "order_headers"), *_sales_tables(spark, base_dir),
+                                _landed(spark, base_dir))
+
+
+def sales_report(spark, base_dir):
+    """The nine sales analyses written as tables from one state of the shop, with their row counts."""
+    return nightly.write_sales_report(_fact(spark, base_dir), _kept(spark, base_dir, "sales-report", "order_headers"))
+
+
 def preview_rows(spark, base_dir, n: int = 20):
     """The first ``n`` rows of the order headers, in no set order, for a visual check."""
     return ShopTables(spark, base_dir).order_headers.limit(n)
@@ -578,7 +622,7 @@ def _stream_source(base_dir: str, name: str) -> str:
 
 
 def _run_feed_stream(spark, base_dir, layout, name):
-    root = shared_dir(spark, name)
+    root = _kept(spark, base_dir, name, "landed_lines")
     lines = landed.read_landed_stream(spark, _stream_source(base_dir, "landed_lines"))
     landed.start_feed_ingest(lines, layout, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return landed.ingested_table(spark, layout, f"{root}/sink")
@@ -596,7 +640,7 @@ def stream_landed_items_ingest(spark, base_dir):
 
 def stream_landed_daily_revenue(spark, base_dir):
     """Revenue per order date kept current as order and line files stream in."""
-    root = shared_dir(spark, "stream-landed-daily-revenue")
+    root = _kept(spark, base_dir, "stream-landed-daily-revenue", "landed_lines")
     lines = landed.read_landed_stream(spark, _stream_source(base_dir, "landed_lines"))
     landed.start_daily_revenue(lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return landed.streamed_daily_revenue(spark, f"{root}/sink")
@@ -604,7 +648,7 @@ def stream_landed_daily_revenue(spark, base_dir):
 
 def stream_current_status(spark, base_dir):
     """Each order's latest status maintained from the streamed status log."""
-    root = shared_dir(spark, "stream-current-status")
+    root = _kept(spark, base_dir, "stream-current-status", "order_status_log")
     log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
     status.start_current_status(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return status.current_status_table(spark, f"{root}/out")
@@ -612,7 +656,7 @@ def stream_current_status(spark, base_dir):
 
 def stream_status_changes_per_hour(spark, base_dir):
     """Status changes and orders per hour and status from the streamed log."""
-    root = shared_dir(spark, "stream-status-changes")
+    root = _kept(spark, base_dir, "stream-status-changes", "order_status_log")
     log = status.read_stream(spark, _stream_source(base_dir, "order_status_log"), status.STATUS_LOG_SCHEMA)
     status.start_status_changes_per_hour(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return status.status_changes_per_hour_table(spark, f"{root}/out")
@@ -620,7 +664,7 @@ def stream_status_changes_per_hour(spark, base_dir):
 
 def stream_hourly_orders_watermarked(spark, base_dir):
     """Hourly order counts closed by a two-hour watermark."""
-    root = shared_dir(spark, "stream-hourly-orders")
+    root = _kept(spark, base_dir, "stream-hourly-orders", "order_headers")
     orders_stream = status.read_stream(spark, _stream_source(base_dir, "order_headers"),
                                        status.ORDER_HEADERS_SCHEMA)
     status.start_hourly_orders_watermarked(orders_stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()

@@ -11,13 +11,13 @@ Scale notes
 * No join carries a broadcast hint.  Products and orders grow with the data, so
   Spark's size threshold (checked against the measured plan statistics, and
   again at run time by adaptive execution) decides when a side is small enough
-  to broadcast; beyond it the join stays a sort-merge join, and adaptive
-  skew-join splitting handles the best-selling product's hot partition.
+  to broadcast; beyond it the join stays a sort-merge join.  Reports by product
+  use :func:`sales_by_product`, which aggregates lines below that join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import text_month, text_year
@@ -54,6 +54,21 @@ def product_catalog(products: DataFrame, categories: DataFrame) -> DataFrame:
     return products.join(cats, "category_id", "inner").select(*PRODUCT_CATALOG_COLUMNS)
 
 
+def sales_by_product(order_headers: DataFrame, order_items: DataFrame, products: DataFrame, categories: DataFrame,
+                     *measures: Column) -> DataFrame:
+    """``measures`` of the sales fact's lines per product, with the product's ``CategoryID``, ``Name`` and ``Price``.
+
+    Lines are aggregated before they meet their product, and each task sends one
+    row for a product, so the best-selling one never fills a partition.  Measures
+    use the columns of :func:`order_lines`.
+    """
+    sums = order_lines(order_headers, order_items).groupBy("product_id").agg(*measures)
+    catalog = product_catalog(products, categories).select(
+        "product_id", F.col("category_id").alias("CategoryID"), F.col("category_name").alias("Name"),
+        F.col("price").alias("Price"))
+    return sums.join(catalog, "product_id").withColumnRenamed("product_id", "ProductID")
+
+
 def sales_fact(order_headers: DataFrame, order_items: DataFrame,
                products: DataFrame, categories: DataFrame) -> DataFrame:
     """The denormalised sales fact: one row per order line with a known order,

@@ -376,3 +376,22 @@ SELECT c.state, {money_sum_sql('f.Subtotal')} AS TotalRevenue, COUNT(DISTINCT f.
 FROM fact f LEFT JOIN customers c ON f.CustomerID = c.customer_id
 GROUP BY c.state
 """
+
+
+def revenue_by_region(fact: DataFrame, customers: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct customers per sales region, the level above states.
+
+    Lines without a known customer, state or region share the NULL group.
+    """
+    # Regions are looked up per customer, of whom there are far fewer than lines.
+    placed = left_join_nullable(customers.select("customer_id", "state"), state_regions.select("state", "region"), "state")
+    regions = placed.select("customer_id", F.col("region").alias("state"))
+    return revenue_by_state(fact, regions).withColumnRenamed("state", "region")
+
+
+REVENUE_BY_REGION_SQL = SALES_FACT_CTE + f"""
+SELECT r.region, {money_sum_sql('f.Subtotal')} AS TotalRevenue, COUNT(DISTINCT f.OrderID) AS Orders,
+       COUNT(DISTINCT f.CustomerID) AS Customers
+FROM fact f LEFT JOIN customers c ON f.CustomerID = c.customer_id LEFT JOIN state_regions r ON c.state = r.state
+GROUP BY r.region
+"""

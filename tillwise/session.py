@@ -10,6 +10,7 @@ for tables the jobs write and for cutting long lineages.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +60,18 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """The stable folder of a table a job keeps current (each run replaces it)."""
-    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a table that a job keeps for the data at ``source`` (a path).
+
+    It is the same in every application, so a later run goes on where the last one
+    ended.  If other data takes the place of ``source``, so that its oldest file is
+    another one, a new folder begins.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files if f.getLen()), default="")
+    return f"{root.rstrip('/')}/tillwise/{sha256(f'{source} {oldest}'.encode()).hexdigest()[:16]}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ SHOP_TABLES = (
     "departments", "categories", "products", "customers",
     "order_headers", "order_items", "order_status_log", "landed_lines",
 )
+# Further tables, which the quality reports don't cover.
+LOOKUP_TABLES = ("state_regions",)
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -57,6 +59,6 @@ class ShopTables:
     base_dir: str
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SHOP_TABLES:
+        if name in SHOP_TABLES + LOOKUP_TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
