@@ -71,6 +71,8 @@ def test_status_streams_in_several_batches_match_batch_results(spark, small_dir)
     status.start_current_status(stream, f"{root}/cur", f"{root}/ckpt1").awaitTermination()
     expected = order_plans.latest_status_changes(log)
     same(status.current_status_table(spark, f"{root}/cur").select(*expected.columns), expected)
+    # After five batches the table itself holds one row per order.
+    assert spark.read.parquet(f"{root}/cur").count() == expected.count()
     stream = status.read_stream(spark, f"{root}/src/*", status.STATUS_LOG_SCHEMA, max_files_per_trigger=2)
     status.start_status_changes_per_hour(stream, f"{root}/hourly", f"{root}/ckpt2").awaitTermination()
     once = log.dropDuplicates(["change_id"])

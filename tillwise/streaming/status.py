@@ -11,8 +11,9 @@
   hour is emitted once the watermark (latest order time seen minus the allowed
   lateness) passes its end, and orders arriving later than that are dropped.
 
-Aggregates are written per batch id (update output mode), so a restarted query
-continues from its checkpoint without double counting.
+The current status is upserted into a table by order.  Other aggregates are
+written per batch id (update output mode).  Either way, a restarted query continues
+from its checkpoint without double counting.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.normalize import status_code
+from tillwise.sources import merge, ranged
 from tillwise.streaming.logs import latest_per_key, read_log, write_batch
 
 STATUS_LOG_SCHEMA = T.StructType([
@@ -63,9 +65,9 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _start(df: DataFrame, log_dir: str, checkpoint_dir: str, mode: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+           processing_time: str | None, write=write_batch) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, log_dir, batch_id))
+              .foreachBatch(lambda batch, batch_id: write(batch, log_dir, batch_id))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
@@ -93,22 +95,34 @@ def deduplicated_changes(log_stream: DataFrame, dedupe_horizon: str | None = Non
             .dropDuplicatesWithinWatermark(["change_id"]).drop("event_time"))
 
 
+def upsert_status(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Put a batch's orders in place of their older rows; only the id ranges that it touches are rewritten."""
+    columns = tuple(CURRENT_STATUS_SCHEMA.names)
+    ranged.upsert_ranges(batch.sparkSession, table_dir, batch, "order_id", columns,
+                         lambda current, new: merge.upsert(current, new, "order_id", columns))
+
+
 def start_current_status(log_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                          processing_time: str | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Maintain each order's latest status from the streamed status log."""
+    """Maintain a table with one row per order, its latest status, from the streamed status log.
+
+    A batch emits the whole state of each order that it changes, so repeating a
+    batch after a stop writes the same rows again.
+    """
     latest = F.max(F.struct("changed_at", "change_id", "status", "reason"))
     per_order = (deduplicated_changes(log_stream, dedupe_horizon).groupBy("order_id")
                  .agg(latest.alias("last"), F.count(F.lit(1)).alias("changes"))
                  .select("order_id", status_code("last.status").alias("status"),
                          F.col("last.reason").alias("reason"), F.col("last.changed_at").alias("status_at"),
                          "changes"))
-    return _start(per_order, out_dir, checkpoint_dir, "update", available_now, processing_time)
+    return _start(per_order, out_dir, checkpoint_dir, "update", available_now, processing_time, upsert_status)
 
 
 def current_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current status table: the newest emitted row per order."""
-    log = read_log(spark, out_dir, CURRENT_STATUS_SCHEMA)
-    return latest_per_key(log, ["order_id"], ["batch_id"], [f.name for f in CURRENT_STATUS_SCHEMA.fields])
+    """The current status table, empty before the first batch."""
+    if not ranged.table_exists(spark, out_dir):
+        return spark.createDataFrame([], CURRENT_STATUS_SCHEMA)
+    return ranged.read_ranged(spark, out_dir, CURRENT_STATUS_SCHEMA.names)
 
 
 def start_status_changes_per_hour(log_stream: DataFrame, out_dir: str, checkpoint_dir: str,
