@@ -123,6 +123,18 @@ def test_wrapped_licence_headers_are_found(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(100 + i, 2, f) for i, f in enumerate(headers)]
 
 
+def test_notices_amid_long_lines_are_found(spark):
+    gpl = "This program is free software: you can redistribute it under the terms of the GNU General Public License."
+    around = [0, 20, 100, 5000]
+    rows = [(i, prose(i, 30) + "\n" + prose(i + 99, 20)) for i in range(60)]
+    rows += [(100 + i, f"{prose(i, n)} Released under the MIT License. {prose(i + 9, n)}") for i, n in enumerate(around)]
+    rows += [(200 + i, f"{prose(i, n)} {gpl} {prose(i + 9, n)}") for i, n in enumerate(around)]
+    rows += [(300, f"{prose(1, 70)} Released under the MIT License. {prose(2, 50)} {gpl} {prose(3, 70)}")]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [
+        *((100 + i, "MIT") for i in range(4)), *((200 + i, "GPL") for i in range(4)), (300, "GPL"), (300, "MIT")]
+
+
 def test_other_licences_are_unknown(spark):
     texts = ["This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
              "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"

@@ -5,8 +5,9 @@ of licence notices and on ordinary paragraphs of the corpus.  How sure it must b
 is calibrated on ordinary paragraphs that it has not seen: below that it answers
 ``unknown``.  A prediction counts only if the paragraph also holds most of the
 word pairs of one of the family's wordings.  Notices are often wrapped, so runs
-of neighbouring lines are read as paragraphs too, and of those that overlap the
-one nearest to a wording is reported.  All steps are DataFrame operations and
+of neighbouring lines are read as paragraphs too.  Others stand amid much other
+text, so longer paragraphs are read in windows around each word that notices have.
+Of readings that overlap, the one nearest to a wording is reported.  All steps are DataFrame operations and
 Spark ML.
 """
 
@@ -70,6 +71,8 @@ COMMON = 0.6
 FEATURES = 1 << 13
 #: Most lines that a notice is wrapped over, and the characters of each that are read with its neighbours.
 WRAPPED, NEAR = 6, 400
+#: Words of a paragraph that is read as a whole; and the words before and after a mark that make its windows.
+WHOLE, WINDOWS = 30, ((6, 12), (20, 20))
 
 
 def words(paragraph: Column) -> Column:
@@ -82,6 +85,27 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             .where(F.col("paragraph").rlike(r"\S")))
 
 
+def in_windows(runs: DataFrame) -> DataFrame:
+    """Add ``begin`` and ``end``, counted in lines; a long ``paragraph`` becomes several, one for each window.
+
+    Within one line, windows begin and end at fractions of it.
+    """
+    size = F.size("tokens")
+    marks = F.filter(F.transform("tokens", lambda token, i: F.when(token.rlike(MARKS), i)), lambda i: i.isNotNull())
+
+    def window(mark: Column, before: int, after: int) -> Column:
+        first, last = F.greatest(mark - before, F.lit(0)), F.least(mark + after + 1, size)
+        place = lambda word, whole: F.col("paragraph_no") + F.when(F.col("n_lines") == 1, word / size).otherwise(whole)
+        return F.struct(place(first, F.lit(0)).cast("double").alias("begin"), place(last, F.col("n_lines")).cast("double").alias("end"),
+                        F.array_join(F.slice("tokens", first + 1, last - first), " ").alias("paragraph"))
+
+    whole = F.struct(F.col("paragraph_no").cast("double").alias("begin"),
+                     (F.col("paragraph_no") + F.col("n_lines")).cast("double").alias("end"), "paragraph")
+    around = F.flatten(F.transform(marks, lambda mark: F.array(*(window(mark, *extent) for extent in WINDOWS))))
+    return runs.withColumn("tokens", F.split("paragraph", r"\s+")).select(
+        "row", "doc_id", "paragraph_no", "n_lines", F.inline(F.when(size <= WHOLE, F.array(whole)).otherwise(around)))
+
+
 def runs_of_lines(docs: DataFrame) -> DataFrame:
     """``row, doc_id, paragraph_no, n_lines, paragraph``: lines, alone and with those after them, that hold a mark.
 
@@ -102,18 +126,18 @@ def runs_of_lines(docs: DataFrame) -> DataFrame:
 
 
 def nearest(found: DataFrame) -> DataFrame:
-    """Of notices whose lines overlap, the one with the largest ``common``, then the shortest.
+    """Of notices that overlap, the one with the largest ``common``, then the shortest.
 
     Notices of two families may share a line where one ends and the other begins;
     an unknown one shares none with a nearer one.
     """
-    notice = F.struct((-F.col("common")).alias("order"), "n_lines", "paragraph_no",
-                      (F.col("paragraph_no") + F.col("n_lines")).alias("end"), "family", "probability", "common")
+    notice = F.struct((-F.col("common")).alias("order"), "n_lines", (F.col("end") - F.col("begin")).alias("length"),
+                      "begin", "end", "paragraph_no", "family", "probability", "common")
 
     def clash(a: Column, b: Column) -> Column:
-        overlap = (a["paragraph_no"] < b["end"]) & (b["paragraph_no"] < a["end"])
-        inside = (a["paragraph_no"] <= b["paragraph_no"]) & (b["end"] <= a["end"])
-        around = (b["paragraph_no"] <= a["paragraph_no"]) & (a["end"] <= b["end"])
+        overlap = (a["begin"] < b["end"]) & (b["begin"] < a["end"])
+        inside = (a["begin"] <= b["begin"]) & (b["end"] <= a["end"])
+        around = (b["begin"] <= a["begin"]) & (a["end"] <= b["end"])
         return overlap & (inside | around | (a["family"] == b["family"]) | (b["family"] == UNKNOWN))
 
     rows = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(notice)).alias("all"))
@@ -188,7 +212,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     model, least = train(docs)
     chances = vector_to_array("probability")
     names = F.array(*map(F.lit, WORDINGS))
-    found = (with_shares(model.transform(with_features(runs_of_lines(docs))))
+    found = (with_shares(model.transform(with_features(in_windows(runs_of_lines(docs)))))
              .withColumn("others", F.element_at("shares", -1)).withColumn("unlisted", F.element_at(chances, -1))
              .withColumn("probability", F.slice(chances, 1, len(WORDINGS)))
              .withColumn("place", F.array_position("probability", F.array_max("probability")).cast("int"))
@@ -196,6 +220,6 @@ def find_licenses(docs: DataFrame) -> DataFrame:
              .withColumn("fits", (F.col("probability") >= least) & (F.col("common") >= COMMON) & (F.col("common") >= F.col("others")))
              .where(F.col("fits") | (F.col("others") >= COMMON) | F.array_join("words", " ").rlike(GRANT)))
     return nearest(found.select(
-        "row", "doc_id", "paragraph_no", "n_lines", F.when(F.col("fits"), F.element_at(names, F.col("place"))).otherwise(UNKNOWN)
+        "row", "doc_id", "paragraph_no", "n_lines", "begin", "end", F.when(F.col("fits"), F.element_at(names, F.col("place"))).otherwise(UNKNOWN)
         .alias("family"), *(F.when(F.col("fits"), F.col(a)).otherwise(F.col(b)).alias(a)
                             for a, b in (("probability", "unlisted"), ("common", "others")))))
