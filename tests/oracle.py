@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("departments", "categories", "products", "customers", "order_headers", "order_items",
-          "order_status_log", "landed_lines", "state_regions")
+          "order_status_log", "landed_lines", "state_regions", "product_costs", "order_checkouts")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

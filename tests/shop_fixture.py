@@ -15,6 +15,9 @@ T = dt.datetime
 
 SCHEMAS = {
     "state_regions": "state string, region string",
+    "product_costs": "product_id bigint, unit_cost double",
+    "order_checkouts": ("order_id bigint, payment_method string, payment_attempts int, promised_days int, "
+                        "billing_differs boolean, fraud_score double"),
     "departments": "department_id bigint, department_name string",
     "categories": "category_id bigint, department_id bigint, category_name string",
     "products": "product_id bigint, category_id bigint, description string, price double, image_url string",
@@ -29,6 +32,12 @@ SCHEMAS = {
 }
 
 ROWS = {
+    "product_costs": [(1, 12.5), (2, None), (3, 310.125), (4, 0.0), (60, 1.0)],  # no price, a loss, free, not listed
+    "order_checkouts": [
+        (1, "card", 1, 3, False, 0.1), (2, "CARD ", 2, 3, True, 0.7), (2, "CARD ", 2, 3, True, 0.7),  # repeated
+        (3, " ", 1, None, False, None), (5, None, 1, None, None, None), (6, "invoice", 1, 5, False, 0.2),
+        (88, "invoice", 1, 5, False, 0.2),  # unknown order
+    ],
     "state_regions": [("CA", "West"), ("TX", None), ("ZZ", "Nowhere")],
     "departments": [(1, "Water"), (2, "Court"), (8, "Empty department")],
     "categories": [
@@ -48,6 +57,9 @@ ROWS = {
         (100, "Ana", "Lee", "ana@example.test", "1 Main St", "Springfield", "CA", "01234", T(2022, 5, 1)),
         (200, " Bo", "Kim", None, "2 Side St", "Shelbyville", "NY", "00000", T(2023, 1, 1)),
         (300, "Cy", "Ng", "CY@EXAMPLE.TEST ", "3 Hill Rd", "Ogdenville", None, None, T(2023, 6, 1)),
+        (400, "Cy", "Ng", "cy@example.test", "3 Hill Rd", "Ogdenville", None, None, T(2023, 6, 1)),  # second account
+        (500, "Di", "Oz", " ", None, None, None, None, T(2023, 7, 1)),
+        (600, "Ed", "Po", "", None, None, None, None, T(2023, 7, 1)),
     ],
     "order_headers": [
         (1, T(2024, 1, 5, 9, 15), 100, "COMPLETE", T(2024, 1, 5, 9, 20)),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise import jobs
-from tillwise.plans import models
+from tillwise.plans import models, recommendations
 
 
 def plan_text(df) -> str:
@@ -111,7 +111,7 @@ def test_recommendations_fill_the_gap_in_a_clear_group(spark):
             for _ in range(rnd.randint(1, 3)):
                 order += 1
                 rows.append((order, day, cust, "COMPLETE", p, 1.0, 10.0, 10.0, dt.datetime(2024, 1, 1, 10)))
-    recs = models.product_recommendations(made_up_fact(spark, rows), k=1).collect()
+    recs = recommendations.product_recommendations(made_up_fact(spark, rows), k=1).collect()
     assert len(recs) == 60
     bought = {(r[2], r[4]) for r in rows}
     assert all((r.CustomerID, r.ProductID) not in bought for r in recs)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets, graph, itemsets, joins
 from tillwise.operators.keys import rows_with_keys
-from tillwise.plans import customers, incremental, models, nightly, orders, products, quality, revenue, summaries, timelines
+from tillwise.plans import (
+    customers, demand, incremental, margins, models, nightly, orders, products, quality, recommendations, revenue, summaries,
+    timelines,
+)
 from tillwise.session import cut_lineage, shared_dir, table_dir
 from tillwise.sources import catalog, export, landing, merge, ranged, snapshots
 from tillwise.sources.stored import SHOP_TABLES, ShopTables, table_path
@@ -681,6 +684,40 @@ def product_copurchase_components(spark, base_dir):
     return graph.product_copurchase_components(_fact(spark, base_dir))
 
 
+# --- margins, discounts and accounts ----------------------------------------
+
+def basket_margin_by_category(spark, base_dir):
+    """Revenue less the cost of the goods, per category."""
+    return margins.basket_margin_by_category(*_sales_tables(spark, base_dir), ShopTables(spark, base_dir).product_costs)
+
+
+def discounts_by_category(spark, base_dir):
+    """Revenue given away per category, by lower prices and by discounts on lines."""
+    return margins.discounts_by_category(*_sales_tables(spark, base_dir))
+
+
+def monthly_profit_statement(spark, base_dir):
+    """From gross revenue to profit, per month."""
+    t = ShopTables(spark, base_dir)
+    return margins.monthly_profit_statement(*_sales_tables(spark, base_dir), t.order_status_log, t.product_costs)
+
+
+def product_abc_classes(spark, base_dir):
+    """All products sorted into A, B and C by their share of revenue."""
+    return products.product_abc_classes(*_sales_tables(spark, base_dir))
+
+
+def lost_order_rate_by_checkout(spark, base_dir):
+    """Share of orders cancelled or returned, per payment method and promised delivery days."""
+    t = ShopTables(spark, base_dir)
+    return orders.lost_order_rate_by_checkout(t.order_headers, t.order_status_log, t.order_checkouts)
+
+
+def duplicate_customer_accounts(spark, base_dir):
+    """Accounts that share an e-mail address, each with the one to keep."""
+    return customers.duplicate_customer_accounts(ShopTables(spark, base_dir).customers)
+
+
 # --- models ------------------------------------------------------------------
 
 def customer_segments(spark, base_dir):
@@ -695,8 +732,13 @@ def cancellation_risk_model(spark, base_dir):
 
 
 def product_recommendations(spark, base_dir):
-    """The five best products each customer has not bought (implicit ALS)."""
-    return models.product_recommendations(_fact(spark, base_dir))
+    """Five products for each customer that they have not bought, by what is bought together."""
+    return recommendations.product_recommendations(_fact(spark, base_dir))
+
+
+def product_demand_forecast(spark, base_dir):
+    """Units each product will sell in each of the next eight weeks, with the errors of a test on the last eight."""
+    return demand.product_demand_forecast(*_sales_tables(spark, base_dir))
 
 
 def runnable() -> dict:

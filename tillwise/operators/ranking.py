@@ -27,15 +27,18 @@ def top_k_with_ties(df: DataFrame, order: list[Column], k: int, rank_col: str =
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= F.lit(k))
 
 
-def count_strictly_before(df: DataFrame, value_col: str, descending: bool = False) -> DataFrame:
+def count_strictly_before(df: DataFrame, value_col: str, descending: bool = False,
+                          measure: Column | None = None) -> DataFrame:
     """Histogram of ``value_col`` in the given sort order.
 
     One row per distinct non-NULL value with ``before`` (rows whose value sorts
     strictly before it), ``total`` (all rows with a non-NULL value) and
     ``max_value`` (the largest value overall).  Join it back on ``value_col``
-    to give every row its count.
+    to give every row its count.  With ``measure``, an additive aggregate such as
+    a sum, ``before`` and ``total`` add that up instead of counting rows.
     """
-    hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("cnt"))
+    measure = F.count(F.lit(1)) if measure is None else measure
+    hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(measure.alias("cnt"))
     key = F.col(value_col).desc() if descending else F.col(value_col).asc()
     ranged = hist.repartitionByRange(key).withColumn("part", F.spark_partition_id())
     # Fix the partition assignment so both uses below see the same partitions.

@@ -286,3 +286,31 @@ SELECT date_trunc('hour', changed_at) AS window_start, upper(trim(status)) AS st
        COUNT(*) AS changes, COUNT(DISTINCT order_id) AS orders
 FROM l GROUP BY 1, 2
 """
+
+
+def lost_order_rate_by_checkout(order_headers: DataFrame, order_status_log: DataFrame,
+                                order_checkouts: DataFrame) -> DataFrame:
+    """Share of orders cancelled or returned by their latest status, per payment method and promised delivery days.
+
+    Orders without a checkout record are left out.  Case and padding of the method don't matter; an
+    empty one counts as missing.
+    """
+    method = F.lower(F.trim("payment_method"))
+    checkouts = order_checkouts.dropDuplicates(["order_id"]).select(
+        "order_id", F.when(method != "", method).alias("payment_method"), "promised_days")
+    lost = F.count(F.when(F.col("status").isin(*LOST_SALE_STATUSES), 1))
+    return (current_order_status(order_headers, order_status_log).select("order_id", "status")
+            .join(checkouts, "order_id").groupBy("payment_method", "promised_days")
+            .agg(F.count(F.lit(1)).alias("orders"), lost.alias("lost_orders"))
+            .withColumn("lost_rate", ratio(F.col("lost_orders"), F.col("orders"))))
+
+
+LOST_ORDER_RATE_BY_CHECKOUT_SQL = f"""
+WITH s AS ({CURRENT_ORDER_STATUS_SQL}),
+c AS (SELECT DISTINCT order_id, NULLIF(lower(trim(payment_method)), '') AS payment_method, promised_days
+      FROM order_checkouts)
+SELECT payment_method, promised_days, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE status IN ('CANCELED', 'RETURNED')) AS lost_orders,
+       CAST(COUNT(*) FILTER (WHERE status IN ('CANCELED', 'RETURNED')) AS DOUBLE) / COUNT(*) AS lost_rate
+FROM s JOIN c USING (order_id) GROUP BY 1, 2
+"""

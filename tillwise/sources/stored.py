@@ -18,7 +18,7 @@ SHOP_TABLES = (
     "order_headers", "order_items", "order_status_log", "landed_lines",
 )
 # Further tables, which the quality reports don't cover.
-LOOKUP_TABLES = ("state_regions",)
+LOOKUP_TABLES = ("state_regions", "product_costs", "order_checkouts")
 
 
 def table_path(base_dir: str, name: str) -> str:
