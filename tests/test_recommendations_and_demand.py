@@ -23,34 +23,35 @@ def made_up_purchases():
 
 def test_recommendations_equal_a_plain_count(spark):
     rows, k = made_up_purchases(), 4
-    years, owned = defaultdict(set), defaultdict(set)
+    days, owned = defaultdict(set), defaultdict(set)
     for c, p, d in rows:
         if c is not None:
-            years[c, d.year if d else 0].add(p)
+            if d is not None:
+                days[c, d].add(p)
             owned[c].add(p)
-    single = Counter(p for basket in years.values() for p in basket)
-    both = Counter(pair for basket in years.values() for pair in permutations(basket, 2))
+    single = Counter(p for basket in days.values() for p in basket)
+    both = Counter(pair for basket in days.values() for pair in permutations(basket, 2))
     charts = sorted({p for o in owned.values() for p in o}, key=lambda p: (-sum(p in o for o in owned.values()), p))
     expected = {}
     for c, mine in owned.items():
         score = Counter()
         for (a, b), n in both.items():
             if a in mine and b not in mine:
-                score[b] += round(n / ((single[a] + 5) ** 0.5 * (single[b] + 5) ** 0.3) * 1e9)
+                score[b] += round(n / ((single[a] + 5) ** 0.5 * (single[b] + 5) ** 0.2) * 1e9)
         best = sorted(score, key=lambda p: (-score[p], p))[:k]
         fill = [p for p in charts if p not in mine and p not in best][:k - len(best)]
         for place, p in enumerate(best + fill, 1):
             expected[c, place] = (p, score[p] / 1e9 if p in best else None)
     got = {(r.CustomerID, r["rank"]): (r.ProductID, r.score)
-           for r in recommendations.product_recommendations(spark.createDataFrame(rows, FACT), k=k).collect()}
+           for r in recommendations.product_recommendations(spark.createDataFrame(rows, FACT), k=k, keep=50).collect()}
     assert {key: p for key, (p, _) in got.items()} == {key: p for key, (p, _) in expected.items()}
     assert all(s == pytest.approx(expected[key][1], abs=1e-6) for key, (_, s) in got.items())
     assert got[90, 1][1] is None and got[90, k]
 
 
 def test_each_product_keeps_its_nearest(spark):
-    rows = [(c, p, 2024) for c in range(6) for p in range(c + 2)]
-    purchases = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, year int")
+    rows = [(c, p, dt.date(2024, 1, 1)) for c in range(6) for p in range(c + 2)]
+    purchases = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint, day date")
     every = recommendations.similar_products(purchases, keep=100).collect()
     some = recommendations.similar_products(purchases, keep=2).collect()
     for p in range(7):

@@ -91,7 +91,8 @@ def product_demand_forecast(order_headers: DataFrame, order_items: DataFrame, pr
     days = order_headers.agg(F.max(F.when(~is_lost_sale("order_status"), F.col("order_ts"))).cast("date")).first()[0]
     first, latest = units.agg(F.min("week"), F.max("week")).first()
     catalog = product_catalog(products, categories).select(
-        F.col("product_id").alias("ProductID"), F.col("category_id").alias("CategoryID"), F.col("category_name").alias("Name"))
+        F.col("product_id").alias("ProductID"), F.col("category_id").alias("CategoryID"),
+        F.col("category_name").alias("Name"))
     first, latest = (first, latest) if latest is not None else (0, 0)
     # The week of the last order is complete only if that order came on a Sunday.
     end = latest if days is None or days >= _monday(latest) + timedelta(days=6) else latest - 1
@@ -112,7 +113,8 @@ def product_demand_forecast(order_headers: DataFrame, order_items: DataFrame, pr
     for c, cut in enumerate(cuts):
         for i, fading in enumerate(FADING):
             weight = F.pow(F.lit(1 - fading), F.lit(cut) - F.col("week"))
-            sums.append(F.sum(F.when(F.col("week") <= cut, weight * F.col("units") / F.col("season"))).alias(f"sum{c}_{i}"))
+            weighted = weight * F.col("units") / F.col("season")
+            sums.append(F.sum(F.when(F.col("week") <= cut, weighted)).alias(f"sum{c}_{i}"))
     for c, cut in enumerate(cuts[:2]):
         sums += [over(cut, F.col("units") * F.col("units")).alias(f"squares{c}"),
                  over(cut, F.col("units") * F.col("season")).alias(f"seasonal{c}")]

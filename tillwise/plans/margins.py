@@ -28,7 +28,8 @@ def _unit_costs(product_costs: DataFrame) -> DataFrame:
 def _known_measures(keep: Column) -> list[Column]:
     """Lines, revenue and units over the lines in ``keep`` whose quantity and subtotal are both known."""
     known = keep & F.col("quantity").isNotNull() & F.col("subtotal").isNotNull()
-    return [F.count(F.when(known, 1)).alias("known"), money_sum_exact(F.when(known, F.col("subtotal"))).alias("revenue"),
+    return [F.count(F.when(known, 1)).alias("known"),
+            money_sum_exact(F.when(known, F.col("subtotal"))).alias("revenue"),
             F.sum(F.when(known, F.col("quantity"))).alias("units")]
 
 
@@ -44,7 +45,8 @@ def basket_margin_by_category(order_headers: DataFrame, order_items: DataFrame,
                 F.sum(F.when(costed, F.col("revenue"))).cast("double").alias("Revenue"),
                 F.sum(F.col("units") * F.col("unit_cost")).alias("Cost")))
     margin = F.col("Revenue") - F.col("Cost")
-    return out.select("CategoryID", "Name", "CostedLines", (F.col("lines") - F.col("CostedLines")).alias("UncostedLines"),
+    return out.select("CategoryID", "Name", "CostedLines",
+                      (F.col("lines") - F.col("CostedLines")).alias("UncostedLines"),
                       "Revenue", "Cost", margin.alias("Margin"), ratio(margin, F.col("Revenue")).alias("MarginRate"))
 
 
@@ -72,7 +74,8 @@ def discounts_by_category(order_headers: DataFrame, order_items: DataFrame, prod
     lines = order_lines(order_headers, order_items).where(
         (F.col("quantity") > 0) & F.col("product_price").isNotNull() & F.col("subtotal").isNotNull())
     sums = (lines.groupBy("product_id", "quantity", "product_price")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.when(off_line > ROUNDING, off_line).otherwise(0.0)).alias("off_lines")))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum(F.when(off_line > ROUNDING, off_line).otherwise(0.0)).alias("off_lines")))
     listed = F.col("quantity") * F.col("price")
     cut = F.col("quantity") * (F.col("price") - F.col("product_price"))
     catalog = product_catalog(products, categories).select("product_id", "price", "category_id", "category_name")
@@ -107,7 +110,8 @@ def monthly_profit_statement(order_headers: DataFrame, order_items: DataFrame, p
     sums = (order_lines(order_headers, order_items).join(status, "order_id")
             .groupBy("product_id", F.year("order_ts").alias("Year"), F.month("order_ts").alias("Month"))
             .agg(money_sum_exact("subtotal").alias("gross"),
-                 money_sum_exact(F.when(F.col("lost"), F.col("subtotal"))).alias("gone"), *_known_measures(~F.col("lost"))))
+                 money_sum_exact(F.when(F.col("lost"), F.col("subtotal"))).alias("gone"),
+                 *_known_measures(~F.col("lost"))))
     catalog = product_catalog(products, categories).select(F.col("product_id").alias("ProductID"))
     costs = catalog.join(_unit_costs(product_costs), "ProductID", "left")
 
