@@ -247,6 +247,13 @@ def test_repeated_passages_match_counting(docs, nothing, crowd, monkeypatch):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_short_texts_leave_the_hashes_of_others_exact():
+    text = prose(8, 200).encode()
+    alone = [x.tolist() for x in next(repeated_passages.anchors([text]))]
+    together = [np.concatenate(x).tolist() for x in zip(*repeated_passages.anchors([b"short", text]))]
+    assert together == alone
+
+
 def test_anchors_of_very_long_texts(monkeypatch):
     text = np.random.default_rng(4).bytes(2**26 + 50_000)
     tail = len(text) - 20_000
