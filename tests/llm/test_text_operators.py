@@ -123,6 +123,15 @@ def test_wrapped_licence_headers_are_found(spark):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(100 + i, 2, f) for i, f in enumerate(headers)]
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    notice = "This program is free software: you can redistribute it under the terms of the GNU General Public License"
+    wrapped = [notice.replace(" ", "\n"), "# " + notice.replace(" ", "\n# "), prose(1, 90) + " " + notice.replace(" ", " " * 300 + "\n", 8)]
+    rows = [(i, prose(i, 30) + "\n" + prose(i + 99, 20)) for i in range(60)]
+    rows += [(100 + i, f"{prose(i, 9)}\n\n{text}\n\n{prose(i, 9)}") for i, text in enumerate(wrapped)]
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in found) == [(100 + i, 2, "GPL") for i in range(3)]
+
+
 def test_notices_amid_long_lines_are_found(spark):
     gpl = "This program is free software: you can redistribute it under the terms of the GNU General Public License."
     around = [0, 20, 100, 5000]
