@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tillwise.llm.embedding_duplicates import near_duplicate_vectors
+from tillwise.llm.links import classes, star_edges
 
 
 def test_vectors_match_all_pairs(spark):
@@ -38,3 +39,12 @@ def test_pipeline_runs_on_stored_tables(spark, small_dir):
 
     out = corpus_pipeline.run(spark, small_dir)
     assert out.columns == ["doc_id", "ids"] and 100 < out.count() < 400
+
+
+def test_members_that_share_their_hubs_take_one_edge_each(spark):
+    found = spark.range(100, 200).selectExpr("id AS item", "explode(sequence(0L, 39L)) AS hub").unionByName(
+        spark.createDataFrame([(500, 300), (501, 300)], "item long, hub long"))
+    edges = star_edges(found)
+    assert edges.count() == 100 + 39 + 2
+    groups = classes(edges).groupBy("component").count().collect()
+    assert {tuple(g) for g in groups} == {(0, 140), (300, 3)}
