@@ -134,3 +134,15 @@ def test_no_sales_give_no_forecast_and_no_recommendation(spark):
     tables = [t.limit(0) for t in shop(spark, [(1, dt.date(2024, 1, 1), 1, None)])]
     assert demand.product_demand_forecast(*tables).count() == 0
     assert recommendations.product_recommendations(spark.createDataFrame([], FACT)).count() == 0
+
+
+def test_lists_of_similar_products_are_taken_apart_with_their_customer(spark):
+    owned = spark.createDataFrame([(1, 10), (1, 11), (2, 11), (3, 99)], "CustomerID bigint, ProductID bigint")
+    similar = spark.createDataFrame([(10, 11, 0.5), (11, 10, 0.25), (10, 12, 0.5), (11, 12, 0.125), (12, 10, 0.5)],
+                                    "ProductID bigint, similar bigint, similarity double")
+    linked = recommendations.linked_products(owned, similar)
+    unit = recommendations.SCORE_UNIT
+    assert {tuple(r) for r in linked.collect()} == {(1, 12, 0.625 * unit), (2, 10, 0.25 * unit), (2, 12, 0.125 * unit)}
+    # Nothing is shuffled after it: the plan shows later steps first.
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
