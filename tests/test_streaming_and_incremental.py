@@ -256,3 +256,31 @@ def test_half_written_seed_is_filled_again(spark):
     for _ in range(2):
         merged = jobs.merge_landed_orders_into(spark, path, drop, orders)
         assert sorted(r.order_id for r in merged.collect()) == [1, 5, 2_000_000]
+
+
+def test_copies_are_dropped_in_the_shuffle_that_builds_the_ranges(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(ranged, "_replace_ranges", lambda rows, path: placed.append(rows))
+    ranged.write_ranges_once(spark.range(100).selectExpr("id % 50 AS order_id", "'COMPLETE' AS order_status"),
+                             "not written", "order_id", width=10)
+    rows = placed[0].collect()
+    assert sorted((r.id_range, r.order_id) for r in rows) == [(i // 10, i) for i in range(50)]
+    plan = placed[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_fold_reads_all_lines_only_if_a_latest_date_was_lost(spark, shop_dir, monkeypatch):
+    from tillwise.plans import incremental
+
+    t = ShopTables(spark, shop_dir)
+    dirs = jobs.start_customer_summary(spark, tempfile.mkdtemp(prefix="tillwise-incremental-"), t.order_headers,
+                                       t.order_items, t.products, t.categories)
+    facts = []
+    monkeypatch.setattr(incremental, "sales_fact", lambda *tables: facts.append(1) or sales_fact(*tables))
+    # Made-up drops: a new order, then customer 100's latest orders move back.
+    new = _landed(spark, [(1, "orders", "20,2024-04-02 09:00:00.0,300,COMPLETE"), (1, "order_items", "40,20,1,1.0,20.00,20.00")])
+    jobs.apply_drop_to_customer_summary(spark, *dirs, new, t.products, t.categories).collect()
+    assert len(facts) == 2   # the changed orders before and after
+    moved = _landed(spark, [(2, "orders", f"{i},2023-01-05 09:00:00.0,100,COMPLETE") for i in (1, 2)])
+    got = jobs.apply_drop_to_customer_summary(spark, *dirs, moved, t.products, t.categories).collect()
+    assert len(facts) == 5 and {str(r.LastOrderDate) for r in got if r.CustomerID == 100} == {"2023-01-05"}

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import as_money
 from tillwise.operators.joins import sales_fact
 from tillwise.operators.keys import rows_with_keys
+from tillwise.session import cut_lineage
 
 STATE_COLUMNS = ("CustomerID", "TotalOrders", "revenue", "revenue_n", "price_sum", "price_n", "LastOrderDate")
 _MEASURES = ("TotalOrders", "revenue", "revenue_n", "price_sum", "price_n")
@@ -113,9 +114,11 @@ def fold_affected(state: DataFrame, before: DataFrame, new_orders: DataFrame, ne
     # A removed row may have carried the latest date; then look the date up again.
     lost_latest = (F.col("removed_last").isNotNull() & (F.col("removed_last") == F.col("stored_last"))
                    & (F.col("added_last").isNull() | (F.col("added_last") < F.col("stored_last"))))
-    folded = (folded.withColumn("recheck", lost_latest & (F.col("TotalOrders") > 0))
-              .withColumn("LastOrderDate", F.when(F.col("TotalOrders") > 0, F.greatest("stored_last", "added_last"))))
+    folded = cut_lineage(folded.withColumn("recheck", lost_latest & (F.col("TotalOrders") > 0))
+                         .withColumn("LastOrderDate", F.when(F.col("TotalOrders") > 0, F.greatest("stored_last", "added_last"))))
     recheck = folded.where("recheck").select("CustomerID")
+    if recheck.isEmpty():   # no need to read all orders and lines
+        return folded.select(*STATE_COLUMNS)
     fresh = (sales_fact(_of_customers(new_orders, recheck, "customer_id"), new_items, products, categories)
              .groupBy("CustomerID").agg(F.max("OrderDate").alias("rechecked_last")))
     fixed = (_of_customers(folded, recheck).join(
