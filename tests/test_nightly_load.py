@@ -62,6 +62,29 @@ def test_report_writes_nine_tables(spark, small_dir):
     assert all(getattr(jobs, name)(spark, small_dir).count() == n for name, n in counts.items())
 
 
+@pytest.mark.parametrize("folder", ["shop_dir", "odd_dir", "small_dir"])
+def test_report_tables_equal_their_own_jobs_and_pair_products_once(spark, request, tmp_path, monkeypatch, folder):
+    folder, paired, pairs_of = request.getfixturevalue(folder), [], baskets.item_pairs
+    monkeypatch.setattr(baskets, "item_pairs", lambda rows: paired.append(rows) or pairs_of(rows))
+    report = nightly.write_sales_report(jobs._fact(spark, folder), str(tmp_path)).collect()
+    assert len(paired) == 1
+    for name, row_count in report:
+        written = lines(spark.read.parquet(f"{tmp_path}/{name}"))
+        assert written == lines(getattr(jobs, name)(spark, folder)) and len(written) == row_count
+
+
+def test_report_on_a_shop_without_sales(spark, shop_dir, tmp_path):
+    report = nightly.write_sales_report(jobs._fact(spark, shop_dir).limit(0), str(tmp_path)).collect()
+    assert len(report) == 9 and {r.row_count for r in report} == {0}
+
+
+def test_lines_without_a_quantity_count_in_pairs_but_not_in_correlations(spark):
+    fact = spark.createDataFrame([(1, 1, None), (1, 2, 3.0), (2, 1, 1.0), (2, 2, float("nan")), (3, 1, 2.0), (3, 3, None)],
+                                 "OrderID long, ProductID long, Quantity double")
+    got = {(r.p1, r.p2): (r.OrderCount, r.N, r.Sx) for r in baskets.pair_quantity_moments(fact).collect()}
+    assert got == {(1, 2): (2, 1.0, 1.0), (1, 3): (1, None, None)}
+
+
 def test_kept_tables_are_the_same_in_every_run(spark, shop_dir):
     first = lines(jobs.merge_landed_orders(spark, shop_dir))
     folder = jobs._kept(spark, shop_dir, "orders-table", "order_headers")

sales_report: pair products once and sum sales by hour once

Symptom: sales_report read its stored sales lines nine times and built every pair of products bought together twice.
Evidence: Over 0.09 GB, 56.5 million rows were read and 844 MB shuffled; the two pair analyses took 108 of 248 CPU seconds.
Fix: The pair sums and the sales by hour are stored once, and six of the nine analyses read those; row counts come from the writes, not from reading the tables again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1870 -> 1429 s, shuffle 6.96 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.62 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 9031 -> 6185 s, shuffle 60.34 -> 47.50 GB, spill 0.00 -> 0.00 GB, read 17.33 -> 21.09 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -4,7 +4,7 @@ late loads, empty orders and the current status of every order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import hours_between, iso_weekday
@@ -15,10 +15,12 @@ from tillwise.sources.stored import orders_once, status_log_once
 from tillwise.plans.sqlparts import LOST_SALE_SQL, money_sum_sql
 
 
-def peak_hours(fact: DataFrame, time_col: str = "OrderTs") -> DataFrame:
+def peak_hours(fact: DataFrame, time_col: str = "OrderTs", lines: Column | None = None) -> DataFrame:
     """Order lines per hour of day, busiest first.  ``time_col`` must carry the
-    time of day: a date-only column puts every line at hour 0."""
-    return (fact.groupBy(F.hour(time_col).alias("hour")).agg(F.count(F.lit(1)).alias("TotalOrders"))
+    time of day: a date-only column puts every line at hour 0.  ``lines`` adds up
+    the lines; by default each row is one."""
+    lines = F.count(F.lit(1)) if lines is None else lines
+    return (fact.groupBy(F.hour(time_col).alias("hour")).agg(lines.alias("TotalOrders"))
             .orderBy(F.col("TotalOrders").desc(), F.col("hour").asc_nulls_last()))
 
 

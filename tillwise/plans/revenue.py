@@ -11,7 +11,7 @@ not by the number of order lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money_sum, money_sum_exact, ratio
@@ -21,10 +21,29 @@ from tillwise.plans.sqlparts import money_sum_sql
 from tillwise.session import cut_lineage
 
 
-def revenue_by_month(fact: DataFrame) -> DataFrame:
-    """Revenue per text year and month ('2024', '07'); undated lines form one NULL group."""
+def sales_by_hour(fact: DataFrame) -> DataFrame:
+    """Lines and exact revenue per order date and hour, for several reports by time from one pass over the fact.
+
+    ``OrderTs`` is the first order time of the hour.  Add up ``lines``, and ``revenue`` with :func:`hourly_revenue`.
+    """
+    return (fact.groupBy("OrderDate", "Year", "Month", F.hour("OrderTs").alias("hour"))
+            .agg(F.min("OrderTs").alias("OrderTs"), F.count(F.lit(1)).alias("lines"),
+                 money_sum_exact("Subtotal").alias("revenue")))
+
+
+def hourly_revenue() -> Column:
+    """Revenue of rows of :func:`sales_by_hour`, rounded once as :func:`money_sum` does."""
+    return F.sum("revenue").cast("double")
+
+
+def revenue_by_month(fact: DataFrame, revenue: Column | None = None) -> DataFrame:
+    """Revenue per text year and month ('2024', '07'); undated lines form one NULL group.
+
+    ``revenue`` adds up the rows' revenue, by default their ``Subtotal``.
+    """
+    revenue = money_sum("Subtotal") if revenue is None else revenue
     return (fact.groupBy(F.col("Year").alias("year"), F.col("Month").alias("month"))
-            .agg(money_sum("Subtotal").alias("TotalRevenue")))
+            .agg(revenue.alias("TotalRevenue")))
 
 
 REVENUE_BY_MONTH_SQL = SALES_FACT_CTE + f"""
@@ -33,9 +52,10 @@ FROM fact GROUP BY Year, Month
 """
 
 
-def daily_revenue(fact: DataFrame) -> DataFrame:
-    """Revenue per order date that has sales (no gap filling)."""
-    return fact.groupBy("OrderDate").agg(money_sum("Subtotal").alias("Revenue"))
+def daily_revenue(fact: DataFrame, revenue: Column | None = None) -> DataFrame:
+    """Revenue per order date that has sales (no gap filling); ``revenue`` as in :func:`revenue_by_month`."""
+    revenue = money_sum("Subtotal") if revenue is None else revenue
+    return fact.groupBy("OrderDate").agg(revenue.alias("Revenue"))
 
 
 DAILY_REVENUE_SQL = SALES_FACT_CTE + f"""
@@ -43,10 +63,11 @@ SELECT OrderDate, {money_sum_sql('Subtotal')} AS Revenue FROM fact GROUP BY Orde
 """
 
 
-def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
-    """Revenue per integer year and month, listed month first, then year."""
+def monthly_revenue_trend(fact: DataFrame, revenue: Column | None = None) -> DataFrame:
+    """Revenue per integer year and month, listed month first, then year; ``revenue`` as in :func:`revenue_by_month`."""
+    revenue = money_sum("Subtotal") if revenue is None else revenue
     return (fact.groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"))
-            .agg(money_sum("Subtotal").alias("Revenue"))
+            .agg(revenue.alias("Revenue"))
             .orderBy(F.col("Month").asc_nulls_first(), F.col("Year").asc_nulls_first()))
 
 
