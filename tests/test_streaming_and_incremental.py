@@ -284,3 +284,22 @@ def test_fold_reads_all_lines_only_if_a_latest_date_was_lost(spark, shop_dir, mo
     moved = _landed(spark, [(2, "orders", f"{i},2023-01-05 09:00:00.0,100,COMPLETE") for i in (1, 2)])
     got = jobs.apply_drop_to_customer_summary(spark, *dirs, moved, t.products, t.categories).collect()
     assert len(facts) == 5 and {str(r.LastOrderDate) for r in got if r.CustomerID == 100} == {"2023-01-05"}
+
+
+def test_fold_takes_the_changed_orders_from_the_saved_rows(spark, shop_dir, monkeypatch):
+    from tillwise.plans import incremental
+
+    t = ShopTables(spark, shop_dir)
+    dirs = jobs.start_customer_summary(spark, tempfile.mkdtemp(prefix="tillwise-incremental-"), t.order_headers,
+                                       t.order_items, t.products, t.categories)
+    fold, given = incremental.fold_affected, []
+    monkeypatch.setattr(incremental, "fold_affected",
+                        lambda *tables, **more: given.extend(map(sorted, (r.collect() for r in tables[2:4]))) or fold(*tables, **more))
+    # Made-up drop: order 2 is sent again, and its line 13 moves to the new order 20.
+    drop = _landed(spark, [(1, "orders", "20,2024-04-02 09:00:00.0,300,COMPLETE"),
+                           (1, "orders", "2,2024-01-05 17:00:00.0,100,COMPLETE"), (1, "order_items", "13,20,3,1.0,300.0,300.0")])
+    got = jobs.apply_drop_to_customer_summary(spark, *dirs, drop, t.products, t.categories)
+    merged = [ranged.read_ranged(spark, path, columns) for path, columns in
+              zip(dirs, (merge.ORDER_COLUMNS, merge.ORDER_ITEM_COLUMNS))]
+    assert given == [sorted(rows.where("order_id IN (2, 20)").collect()) for rows in merged]
+    same(got, customer_summary(sales_fact(*merged, t.products, t.categories)))

@@ -4,9 +4,9 @@ history.
 The stored state holds additive measures per customer: line count, the exact
 (decimal) revenue and unit-price sums with their counts of non-NULL values,
 and the last order date.  A drop touches a set of orders: those landed, and
-those whose lines landed.  Their fact rows are taken from the order tables
-before and after the drop is merged, restricted to those orders, and the
-state of the affected customers becomes
+those whose lines landed.  Their rows are taken from the order tables once,
+before the drop is merged; with the landed records they also give the rows
+after it.  The state of the affected customers becomes
 
     state + (rows after) - (rows before)
 
@@ -91,16 +91,19 @@ def removed_rows(old_orders: DataFrame, old_items: DataFrame, touched_orders: Da
 
 
 def fold_affected(state: DataFrame, before: DataFrame, new_orders: DataFrame, new_items: DataFrame,
-                  touched_orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+                  touched_orders: DataFrame, products: DataFrame, categories: DataFrame,
+                  history: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """New state rows of the customers a drop affects.
 
     ``touched_orders`` lists the changed orders (``order_id``) and ``before``
-    holds :func:`removed_rows` taken before the drop was merged.  A customer
+    holds :func:`removed_rows` taken before the drop was merged.  ``history`` has all
+    orders and lines, if ``new_orders`` and ``new_items`` only have the changed ones.  A customer
     left with no lines keeps a row with zero counts, so that replacing the
     stored rows of their range also removes their old values.
     """
     touched = touched_orders.select("order_id").distinct()
-    after = _contributions(_touched_fact(new_orders, new_items, touched, products, categories), 1)
+    # Stored, since both the list of customers and their sums need it.
+    after = cut_lineage(_contributions(_touched_fact(new_orders, new_items, touched, products, categories), 1))
     affected = before.select("CustomerID").unionByName(after.select("CustomerID")).distinct()
     stored = _of_customers(state, affected).select(*STATE_COLUMNS)
     tagged = (stored.withColumn("kind", F.lit("stored"))
@@ -119,7 +122,8 @@ def fold_affected(state: DataFrame, before: DataFrame, new_orders: DataFrame, ne
     recheck = folded.where("recheck").select("CustomerID")
     if recheck.isEmpty():   # no need to read all orders and lines
         return folded.select(*STATE_COLUMNS)
-    fresh = (sales_fact(_of_customers(new_orders, recheck, "customer_id"), new_items, products, categories)
+    all_orders, all_items = history or (new_orders, new_items)
+    fresh = (sales_fact(_of_customers(all_orders, recheck, "customer_id"), all_items, products, categories)
              .groupBy("CustomerID").agg(F.max("OrderDate").alias("rechecked_last")))
     fixed = (_of_customers(folded, recheck).join(
         fresh.withColumnRenamed("CustomerID", "rechecked_customer"),
