@@ -303,3 +303,22 @@ def test_fold_takes_the_changed_orders_from_the_saved_rows(spark, shop_dir, monk
               zip(dirs, (merge.ORDER_COLUMNS, merge.ORDER_ITEM_COLUMNS))]
     assert given == [sorted(rows.where("order_id IN (2, 20)").collect()) for rows in merged]
     same(got, customer_summary(sales_fact(*merged, t.products, t.categories)))
+
+
+def test_a_stream_writes_few_files_for_its_ranges_of_ids(spark):
+    import datetime as dtm
+
+    root, at = tempfile.mkdtemp(prefix="tillwise-stream-"), dtm.datetime(2024, 1, 1)
+    # Made-up changes of orders in five ranges of ids, one of an unknown order, and one that comes twice.
+    changes = [(i, i % 5 * ranged.DEFAULT_WIDTH + i, " closed", at, None) for i in range(200)] + [(200, None, None, None, "x")]
+    spark.createDataFrame(changes + changes[:1], status.STATUS_LOG_SCHEMA).write.parquet(f"{root}/src/a")
+    for _ in range(2):   # the second batch replaces rows
+        stream = status.read_stream(spark, f"{root}/src/*", status.STATUS_LOG_SCHEMA)
+        status.start_current_status(stream, f"{root}/cur", f"{root}/ckpt").awaitTermination()
+        files = spark.read.parquet(f"{root}/cur").inputFiles()
+        # A range (six with the one for no id) begins a file, and so does each of the eight tasks.
+        assert 6 <= len(files) < 6 + 8
+        spark.createDataFrame([(300 + i, c[1], "COMPLETE", dtm.datetime(2024, 1, 2), None) for i, c in enumerate(changes[:5])],
+                              status.STATUS_LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/src/b")
+    got = status.current_status_table(spark, f"{root}/cur").groupBy("status", "changes").count().collect()
+    assert {(r.status, r.changes): r["count"] for r in got} == {("CLOSED", 1): 195, ("COMPLETE", 2): 5, (None, 1): 1}
